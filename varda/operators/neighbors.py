@@ -117,7 +117,9 @@ def knn_join(
         cand = qc.join(tc, keys).withColumn("_d2", squared_distance(numeric, categorical))
         if exclude_self:
             cand = cand.where(F.col("_qid") != F.col("_tid"))
-        w = Window.partitionBy("_qid").orderBy("_d2", "_tid")
+        # Exact ties in distance can differ in the last bits depending on summation
+        # order; ordering by the rounded value lets the smaller id win them reliably.
+        w = Window.partitionBy("_qid").orderBy(F.round("_d2", 9), "_tid")
         top = cand.select("_qid", "_tid", "_d2").withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
         kth = Window.partitionBy("_qid")
         top = top.withColumn("_n", F.count(F.lit(1)).over(kth)).withColumn("_worst", F.max("_d2").over(kth))
