@@ -91,6 +91,35 @@ def _feature_exprs(t: dict[str, Column], cal: dict[str, Column], mode: str, w) -
     return feats
 
 
+def feature_columns(ts: str, mode: str, w) -> dict[str, Column]:
+    """The twenty feature expressions over window ``w`` (ordered by ``ts``)."""
+    return _feature_exprs({}, cyclic_calendar(F.col(ts)), mode, w)
+
+
+def request_features(requests: DataFrame, clean: DataFrame, key: str = "station_id", at: str = "at", ts: str = "ts") -> DataFrame:
+    """Serveability and reference features of each distinct (key, at) request.
+
+    The history of a request is its series' rows from 00:00 of the previous day to
+    23:00 of its own day.  Requests join their history on (key, day) for those two
+    days, so each request reads at most two days of rows however long the series is.
+    Returns one row per distinct (key, at) with ``status`` ('absent' without a reading
+    at ``at``, 'short_history' with fewer than 3 earlier history rows, else 'ok') and
+    the features (NULL unless 'ok').
+    """
+    req = requests.select(key, at).distinct()
+    days = req.select(key, at, F.explode(F.array(F.date_sub(F.to_date(F.col(at)), 1), F.to_date(F.col(at)))).alias("_day"))
+    hist = clean.withColumn("_day", F.to_date(F.col(ts)))
+    joined = days.join(hist, [key, "_day"])
+    w = Window.partitionBy(key, at).orderBy(ts)
+    feats = feature_columns(ts, "reference", w)
+    staged = joined.select(key, at, ts, F.row_number().over(w).alias("_pos"), *[e.alias(n) for n, e in feats.items()])
+    at_rows = staged.where(F.col(ts) == F.col(at)).drop(ts)
+    out = req.join(at_rows, [key, at], "left")
+    status = F.when(F.col("_pos").isNull(), F.lit("absent")).when(F.col("_pos") - 1 < 3, F.lit("short_history")).otherwise(F.lit("ok"))
+    ok = status == "ok"
+    return out.select(key, at, status.alias("status"), *[F.when(ok, F.col(n)).alias(n) for n in FEATURES])
+
+
 def series_features(
     clean: DataFrame, keys: list[str], ts: str = "ts", mode: str = "reference", complete_only: bool = True
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from varda.operators.series import FEATURES, MEASURES, TARGET, chronological_split, latest_deliveries, series_features
-from varda.session import write_and_reload
+from varda.session import work_dir, write_and_reload
 from varda.sources.tables import read_table
 
 KEYS = ["station_id"]
@@ -81,14 +81,196 @@ def measure_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return correlation_long(clean, MEASURES, "measure_a", "measure_b")
 
 
-__all__ = [
-    "FEATURES",
-    "backtest_persistence",
-    "causal_features",
-    "clean_series",
-    "ingest_hourly",
-    "measure_correlations",
-    "measure_profile",
-    "reference_features",
-    "Window",
-]
+
+
+def unnest_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flatten stored archive payloads into one row per hour; invalid payloads go to a quarantine.
+
+    Both the rows and the quarantine (payload_id, station_id, reason) are written
+    to the work folder; the flattened rows are returned.
+    """
+    from varda.sources.payloads import unnest_hourly
+
+    payloads = read_table(spark, tables_dir, "weather_payloads")
+    rows, quarantine = unnest_hourly(payloads, ["payload_id", "station_id"], "payload", MEASURES)
+    write_and_reload(quarantine, spark, "weather_quarantine")
+    return write_and_reload(rows, spark, "weather_unnested")
+
+
+def request_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each forecast request with its status and rebuilt feature row."""
+    from varda.operators.series import request_features as build
+
+    requests = read_table(spark, tables_dir, "forecast_requests")
+    feats = build(requests, clean_series(spark, tables_dir))
+    out = requests.select("request_id", "station_id", "at").join(feats, ["station_id", "at"], "left")
+    return out.select("request_id", "station_id", "at", "status", *FEATURES)
+
+
+def _lstsq_backtest(pdf):
+    import numpy as np
+    import pandas as pd
+
+    pdf = pdf.sort_values("ts")
+    train = pdf[pdf["is_train"]]
+    test = pdf[~pdf["is_train"]]
+    n_test = len(test)
+    mae = rmse = None
+    if n_test and len(train):
+        x = np.column_stack([np.ones(len(train)), train[FEATURES].to_numpy(dtype="float64")])
+        beta, *_ = np.linalg.lstsq(x, train[TARGET].to_numpy(dtype="float64"), rcond=None)
+        xt = np.column_stack([np.ones(n_test), test[FEATURES].to_numpy(dtype="float64")])
+        err = test[TARGET].to_numpy(dtype="float64") - xt @ beta
+        mae = float(np.mean(np.abs(err)))
+        rmse = float(np.sqrt(np.mean(err * err)))
+    return pd.DataFrame(
+        {
+            "station_id": [int(pdf["station_id"].iloc[0])],
+            "n_complete": [int(len(pdf))],
+            "n_train": [int(len(train))],
+            "n_test": [int(n_test)],
+            "mae": [mae],
+            "rmse": [rmse],
+        }
+    )
+
+
+def backtest_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station: least squares on the earlier 80% of causal feature rows, errors on the rest.
+
+    Each station's rows (bounded by its span of years) are fitted inside one task
+    with NumPy's minimum-norm least squares, so a rank-deficient design (a month
+    that never changes) still has a well-defined fit.
+    """
+    feats = causal_features(spark, tables_dir)
+    split = chronological_split(feats, KEYS, "ts", 0.8).select("station_id", "ts", TARGET, *FEATURES, "is_train")
+    schema = "station_id long, n_complete long, n_train long, n_test long, mae double, rmse double"
+    return split.groupBy("station_id").applyInPandas(_lstsq_backtest, schema)
+
+
+
+def _huber_params():
+    from varda.operators.boosting import HuberParams
+
+    return HuberParams()
+
+
+def _boosted_backtest(pdf):
+    import numpy as np
+    import pandas as pd
+
+    from varda.operators.boosting import fit_huber, predict_nodes
+
+    params = _huber_params()
+    pdf = pdf.sort_values("ts")
+    train = pdf[pdf["is_train"]]
+    test = pdf[~pdf["is_train"]]
+    mae = rmse = None
+    if len(test) and len(train):
+        init, trees = fit_huber(train[FEATURES].to_numpy("float64"), train[TARGET].to_numpy("float64"), params)
+        pred = predict_nodes(trees, init, params.rate, test[FEATURES].to_numpy("float64"))
+        err = test[TARGET].to_numpy("float64") - pred
+        mae, rmse = float(np.mean(np.abs(err))), float(np.sqrt(np.mean(err * err)))
+    return pd.DataFrame({"station_id": [int(pdf["station_id"].iloc[0])], "n_complete": [len(pdf)], "n_train": [len(train)],
+                         "n_test": [len(test)], "mae": [mae], "rmse": [rmse]})
+
+
+def backtest_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station: Huber-loss boosted trees on the earlier 80% of reference feature rows."""
+    feats = reference_features(spark, tables_dir)
+    split = chronological_split(feats, KEYS, "ts", 0.8).select("station_id", "ts", TARGET, *FEATURES, "is_train")
+    schema = "station_id long, n_complete long, n_train long, n_test long, mae double, rmse double"
+    return split.groupBy("station_id").applyInPandas(_boosted_backtest, schema)
+
+
+MODEL_SCHEMA = (
+    "station_id long, tree int, node int, feature int, threshold double, left int, right int, value double, "
+    "n_train long, train_mae double"
+)
+
+
+def _train_station(pdf):
+    import numpy as np
+    import pandas as pd
+
+    from varda.operators.boosting import fit_huber, model_rows, predict_nodes
+
+    params = _huber_params()
+    x = pdf[FEATURES].to_numpy("float64")
+    y = pdf[TARGET].to_numpy("float64")
+    init, trees = fit_huber(x, y, params)
+    train_mae = float(np.mean(np.abs(y - predict_nodes(trees, init, params.rate, x))))
+    rows = model_rows(int(pdf["station_id"].iloc[0]), init, params.rate, trees)
+    out = pd.DataFrame(rows, columns=["station_id", "tree", "node", "feature", "threshold", "left", "right", "value"])
+    out["n_train"] = len(pdf)
+    out["train_mae"] = train_mae
+    return out
+
+
+def train_models(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
+    """Fits one Huber boosting model per station on all its complete rows and saves the store."""
+    from varda.session import new_output_path
+    from varda.sources.model_store import save_table_model
+
+    feats = reference_features(spark, tables_dir).select("station_id", "ts", TARGET, *FEATURES)
+    params = feats.groupBy("station_id").applyInPandas(_train_station, MODEL_SCHEMA)
+    path = new_output_path(spark, "weather_models")
+    save_table_model(params, FEATURES, path)
+    return spark.read.parquet(path + "/params"), path
+
+
+def train_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station: rows used, feature count and the saved model's training MAE."""
+    params, _ = train_models(spark, tables_dir)
+    head = params.where(F.col("tree") == -1)
+    return head.select("station_id", "n_train", F.lit(len(FEATURES)).cast("int").alias("n_features"), "train_mae")
+
+
+def _predict_station(requests, model):
+    import pandas as pd
+
+    from varda.operators.boosting import model_from_rows, predict_nodes
+
+    if requests.empty:
+        return pd.DataFrame({"request_id": [], "prediction": []})
+    if model.empty:
+        return pd.DataFrame({"request_id": requests["request_id"], "prediction": [None] * len(requests)})
+    rows = model[["tree", "node", "feature", "threshold", "left", "right", "value"]].itertuples(index=False, name=None)
+    init, rate, trees = model_from_rows(rows)
+    pred = predict_nodes(trees, init, rate, requests[FEATURES].to_numpy("float64"))
+    return pd.DataFrame({"request_id": requests["request_id"], "prediction": pred})
+
+
+def predict_with_store(requests: DataFrame, params: DataFrame, features: list[str]) -> DataFrame:
+    """(request_id, prediction) for feature rows of stations that have a model.
+
+    Requests and model rows are co-grouped by station, so each task loads one
+    station's trees once and scores all of that station's requests.
+    """
+    ok = requests.select("request_id", "station_id", *features)
+    nodes = params.select("station_id", "tree", "node", "feature", "threshold", "left", "right", "value")
+    return ok.groupBy("station_id").cogroup(nodes.groupBy("station_id")).applyInPandas(
+        _predict_station, "request_id long, prediction double"
+    )
+
+
+def predict_at(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serve forecast requests with the saved per-station models (2 decimals) or a refusal status."""
+    from varda.sources.model_store import load_table_model
+
+    _, path = train_models(spark, tables_dir)
+    params, features = load_table_model(spark, path)
+    reqs = request_features(spark, tables_dir)
+    stations = params.select("station_id").distinct()
+    has_model = reqs.join(stations.withColumn("_m", F.lit(True)), "station_id", "left")
+    status = F.when((F.col("status") == "ok") & F.col("_m").isNull(), F.lit("no_model")).otherwise(F.col("status"))
+    scored_in = has_model.where((F.col("status") == "ok") & F.col("_m").isNotNull())
+    preds = predict_with_store(scored_in, params, features)
+    out = has_model.join(preds, "request_id", "left")
+    return out.select(
+        "request_id",
+        "station_id",
+        "at",
+        status.alias("status"),
+        F.when(status == "ok", F.round("prediction", 2)).alias("predicted_temperature"),
+    )
