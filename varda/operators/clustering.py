@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varda.operators.neighbors import radius_pairs, weighted_positions
-from varda.session import checkpointed
+from varda.session import checkpointed, ship_package
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -207,6 +207,7 @@ def silhouette(points: DataFrame, pid: str, coords: Sequence[str], cluster: str
     coords = list(coords)
     p = points.where(F.col(cluster) != -1).select(F.col(pid).alias("pid"), F.col(cluster).alias("cluster"), *coords)
     p = checkpointed(p)
+    ship_package(p.sparkSession)
     n = p.count()
     clusters = p.select("cluster").distinct().count()
     if clusters < 2:

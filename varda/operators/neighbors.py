@@ -77,11 +77,18 @@ def knn_join(
     grid: Sequence[str] | None = None,
     exclude_self: bool = False,
     r0: float | None = None,
+    match_first: bool = False,
 ) -> DataFrame:
     """(query id, rank 1..k, neighbour id, distance) with ties broken by smaller neighbour id.
 
     ``queries`` and ``train`` hold the id and feature columns under the same names;
     categorical columns hold category indexes (train values always known).
+
+    With ``match_first`` the search first looks only among train rows with the same
+    categories as the query (an equi-join on them): any row that differs in a
+    category is at squared distance 1 or more, so a query whose k-th same-category
+    neighbour lies within distance 1 is exact already.  Only the remaining queries
+    go through the general search, which keeps wide one-hot designs fast.
     """
     feats = list(numeric) + list(categorical)
     grid = list(grid or numeric[:3])
@@ -109,11 +116,21 @@ def knn_join(
     r = r0 or max(2.0 * (k / max(n_train, 1)) ** (1.0 / max(len(grid), 1)), 1e-6)
     pending = checkpointed(q)
     results = []
+    phase_match = bool(match_first and categorical)
     while True:
-        covers_all = r > span
+        covers_all = r > span and not phase_match
         qc = _probe_cells(pending, grid, r, "q_")
         tc = t.select("*", *_cells(grid, r, "t_"))
         keys = [f"_c{i}" for i in range(len(grid))]
+        if phase_match:
+            known = F.lit(True)
+            for c in categorical:
+                known = known & F.col("q_" + c).isNotNull()
+            qc = qc.where(known)
+            for c in categorical:
+                qc = qc.withColumn("_k_" + c, F.col("q_" + c))
+                tc = tc.withColumn("_k_" + c, F.col("t_" + c))
+            keys = keys + ["_k_" + c for c in categorical]
         cand = qc.join(tc, keys).withColumn("_d2", squared_distance(numeric, categorical))
         if exclude_self:
             cand = cand.where(F.col("_qid") != F.col("_tid"))
@@ -126,7 +143,8 @@ def knn_join(
         if covers_all:
             done = top
         else:
-            done = top.where((F.col("_n") == k) & (F.col("_worst") <= F.lit(r * r)))
+            bound = min(r * r, 1.0) if phase_match else r * r
+            done = top.where((F.col("_n") == k) & (F.col("_worst") <= F.lit(bound)))
         done = checkpointed(done.select("_qid", "rank", "_tid", "_d2"))
         results.append(done)
         if covers_all:
@@ -134,6 +152,9 @@ def knn_join(
         pending = checkpointed(pending.join(done.select("_qid").distinct(), "_qid", "left_anti"))
         if pending.isEmpty():
             break
+        if phase_match and r >= 1.0:
+            phase_match = False
+            continue
         r *= 2.0
     out = results[0]
     for extra in results[1:]:

@@ -83,7 +83,8 @@ def one_hot_position(c: Column, vocab: Sequence[str]) -> Column:
     """0-based index of the value in the sorted vocabulary; NULL for unseen or NULL values."""
     if not vocab:
         return F.lit(None).cast("int")
-    return F.array_position(F.array(*[F.lit(v) for v in vocab]), c.cast("string")).cast("int") - F.lit(1)
+    pos = F.array_position(F.array(*[F.lit(v) for v in vocab]), c.cast("string")).cast("int")
+    return F.when(pos > 0, pos - F.lit(1))
 
 
 def label_codes(df: DataFrame, label: str) -> dict:

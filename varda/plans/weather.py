@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from varda.operators.series import FEATURES, MEASURES, TARGET, chronological_split, latest_deliveries, series_features
-from varda.session import work_dir, write_and_reload
+from varda.session import ship_package, work_dir, write_and_reload
 from varda.sources.tables import read_table
 
 KEYS = ["station_id"]
@@ -142,6 +142,7 @@ def backtest_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
     with NumPy's minimum-norm least squares, so a rank-deficient design (a month
     that never changes) still has a well-defined fit.
     """
+    ship_package(spark)
     feats = causal_features(spark, tables_dir)
     split = chronological_split(feats, KEYS, "ts", 0.8).select("station_id", "ts", TARGET, *FEATURES, "is_train")
     schema = "station_id long, n_complete long, n_train long, n_test long, mae double, rmse double"
@@ -177,6 +178,7 @@ def _boosted_backtest(pdf):
 
 def backtest_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station: Huber-loss boosted trees on the earlier 80% of reference feature rows."""
+    ship_package(spark)
     feats = reference_features(spark, tables_dir)
     split = chronological_split(feats, KEYS, "ts", 0.8).select("station_id", "ts", TARGET, *FEATURES, "is_train")
     schema = "station_id long, n_complete long, n_train long, n_test long, mae double, rmse double"
@@ -209,6 +211,7 @@ def _train_station(pdf):
 
 def train_models(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
     """Fits one Huber boosting model per station on all its complete rows and saves the store."""
+    ship_package(spark)
     from varda.session import new_output_path
     from varda.sources.model_store import save_table_model
 
@@ -256,6 +259,7 @@ def predict_with_store(requests: DataFrame, params: DataFrame, features: list[st
 
 def predict_at(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serve forecast requests with the saved per-station models (2 decimals) or a refusal status."""
+    ship_package(spark)
     from varda.sources.model_store import load_table_model
 
     _, path = train_models(spark, tables_dir)

@@ -69,3 +69,32 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder (survives the loss of an executor)."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per SparkContext).
+
+    Jobs that run Python on executors (grouped pandas functions, Arrow UDFs) pickle
+    functions by reference, so executors must import the package.  The package is
+    zipped on the driver and distributed with ``addPyFile``, as for any job that
+    ships its own code.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="varda-code-"), "varda.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
