@@ -242,13 +242,28 @@ def _svm_grads(params, z, y, nu):
     return loss, grads
 
 
+def _adam_step(params, m_state, v_state, grads, t, lr, b1=0.9, b2=0.999, eps=1e-8):
+    for k in params:
+        m_state[k] = b1 * m_state[k] + (1 - b1) * grads[k]
+        v_state[k] = b2 * v_state[k] + (1 - b2) * grads[k] ** 2
+        mh = m_state[k] / (1 - b1 ** t)
+        vh = v_state[k] / (1 - b2 ** t)
+        params[k] = params[k] - lr * mh / (np.sqrt(vh) + eps)
+
+
+def _unpack(blob: dict, shapes: dict) -> dict:
+    return {k: np.array(v, dtype="float64").reshape(shapes[k]) for k, v in blob.items()}
+
+
 def _local_adam(kind, spec, epochs, batch, seed):
-    """mapInPandas body: local Adam epochs over the partition, returning parameters."""
+    """mapInPandas body: for every model key present in the partition, local Adam epochs
+    over that key's rows; yields one row of parameters per key."""
 
     def run(batches):
         import json
 
         import pandas as pd
+        from pyspark import TaskContext
 
         parts = [b for b in batches]
         if not parts:
@@ -256,53 +271,91 @@ def _local_adam(kind, spec, epochs, batch, seed):
         pdf = pd.concat(parts, ignore_index=True)
         if pdf.empty:
             return
-        x = np.vstack(pdf["x"].to_numpy()).astype("float64")
-        y = pdf["y"].to_numpy()
-        params = {k: np.array(v, dtype="float64").reshape(spec["shapes"][k]) for k, v in spec["params"].items()}
-        m_state = {k: np.array(v, dtype="float64").reshape(spec["shapes"][k]) for k, v in spec["m"].items()}
-        v_state = {k: np.array(v, dtype="float64").reshape(spec["shapes"][k]) for k, v in spec["v"].items()}
-        t = spec["t"]
-        lr, b1, b2, eps = spec["lr"], 0.9, 0.999, 1e-8
-        from pyspark import TaskContext
-
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx is not None else 0
-        rng = np.random.RandomState(seed + spec["round"] * 7919 + part)
-        losses = []
-        for _ in range(epochs):
-            order = rng.permutation(len(x))
-            for s in range(0, len(x), batch):
-                idx = order[s:s + batch]
-                if kind == "mlp":
-                    yy = y[idx].astype(np.int64) if spec["task"] == "classify" else y[idx].astype("float64")
-                    loss, grads = _mlp_grads(params, x[idx], yy, spec["n_layers"], spec["task"], spec["alpha"])
+        shapes = spec["shapes"]
+        rows = []
+        for g, sub in pdf.groupby("g", sort=True):
+            state = spec["state"].get(str(int(g)))
+            if state is None:
+                continue
+            x = np.vstack(sub["x"].to_numpy()).astype("float64")
+            y = sub["y"].to_numpy()
+            params, m_state, v_state = _unpack(state["p"], shapes), _unpack(state["m"], shapes), _unpack(state["v"], shapes)
+            t = state["t"]
+            rng = np.random.RandomState(seed + spec["round"] * 7919 + part * 104729 + int(g) % 100003)
+            losses = []
+            for _ in range(epochs):
+                order = rng.permutation(len(x))
+                for s0 in range(0, len(x), batch):
+                    idx = order[s0:s0 + batch]
+                    if kind == "mlp":
+                        yy = y[idx].astype(np.int64) if spec["task"] == "classify" else y[idx].astype("float64")
+                        loss, grads = _mlp_grads(params, x[idx], yy, spec["n_layers"], spec["task"], spec["alpha"])
+                    else:
+                        loss, grads = _svm_grads(params, x[idx], y[idx].astype("float64"), spec["nu"])
+                    t += 1
+                    _adam_step(params, m_state, v_state, grads, t, spec["lr"])
+                    losses.append(loss)
+            rows.append({
+                "g": int(g),
+                "n": len(x),
+                "t": t,
+                "loss": float(np.mean(losses)) if losses else 0.0,
+                "state": json.dumps({"p": {k: v.ravel().tolist() for k, v in params.items()},
+                                     "m": {k: v.ravel().tolist() for k, v in m_state.items()},
+                                     "v": {k: v.ravel().tolist() for k, v in v_state.items()}}),
+            })
+        if rows:
+            yield pd.DataFrame(rows)
+
+    return run
+
+
+def _validation_losses(kind, spec):
+    """mapInPandas body: summed validation loss and row count per model key."""
+
+    def run(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            out = []
+            for g, sub in pdf.groupby("g", sort=True):
+                state = spec["state"].get(str(int(g)))
+                if state is None:
+                    continue
+                params = _unpack(state["p"], spec["shapes"])
+                x = np.vstack(sub["x"].to_numpy()).astype("float64")
+                y = sub["y"].to_numpy()
+                pred = _relu_forward(params, x, spec["n_layers"])[-1]
+                if spec["task"] == "classify":
+                    z = pred - pred.max(axis=1, keepdims=True)
+                    p = np.exp(z)
+                    p /= p.sum(axis=1, keepdims=True)
+                    total = float(-np.log(np.clip(p[np.arange(len(y)), y.astype(np.int64)], 1e-12, None)).sum())
                 else:
-                    loss, grads = _svm_grads(params, x[idx], y[idx].astype("float64"), spec["nu"])
-                t += 1
-                for k in params:
-                    m_state[k] = b1 * m_state[k] + (1 - b1) * grads[k]
-                    v_state[k] = b2 * v_state[k] + (1 - b2) * grads[k] ** 2
-                    mh = m_state[k] / (1 - b1 ** t)
-                    vh = v_state[k] / (1 - b2 ** t)
-                    params[k] = params[k] - lr * mh / (np.sqrt(vh) + eps)
-                losses.append(loss)
-        flat = {k: params[k].ravel().tolist() for k in params}
-        yield pd.DataFrame({
-            "n": [len(x)],
-            "t": [t],
-            "loss": [float(np.mean(losses)) if losses else 0.0],
-            "params": [json.dumps(flat)],
-            "m": [json.dumps({k: m_state[k].ravel().tolist() for k in m_state})],
-            "v": [json.dumps({k: v_state[k].ravel().tolist() for k in v_state})],
-        })
+                    total = float(((pred[:, 0] - y.astype("float64")) ** 2).sum() * 0.5)
+                out.append({"g": int(g), "loss": total, "n": len(x)})
+            if out:
+                yield pd.DataFrame(out)
 
     return run
 
 
-def train_by_averaging(data: DataFrame, kind: str, init: dict[str, np.ndarray], extra: dict, rounds: int,
-                       local_epochs: int, batch: int = 200, lr: float = 1e-3, tol: float = 1e-4,
-                       patience: int = 2, val_loss=None, partitions: int | None = None) -> dict[str, np.ndarray]:
-    """Parameter-averaged Adam over the partitions of ``data`` (columns x: array, y)."""
+def train_groups_by_averaging(data: DataFrame, kind: str, init: dict[str, np.ndarray], extra: dict, rounds: int,
+                              local_epochs: int, batch: int = 200, lr: float = 1e-3, tol: float = 1e-4,
+                              patience: int = 2, validation: DataFrame | None = None,
+                              partitions: int | None = None) -> dict[int, dict[str, np.ndarray]]:
+    """One model per key ``g`` of ``data`` (columns g, x: array, y), trained by parameter-averaged Adam.
+
+    Every round is one Spark job for all keys: each partition runs ``local_epochs``
+    of mini-batch Adam per key on its rows, and the driver averages each key's
+    parameters weighted by row counts.  A key stops when its loss (on ``validation``
+    rows of the same key when given, else the training loss) has not improved by
+    ``tol`` for ``patience`` rounds; the best parameters are kept.
+    """
     import json
 
     from varda.session import checkpointed
@@ -310,41 +363,74 @@ def train_by_averaging(data: DataFrame, kind: str, init: dict[str, np.ndarray],
     spark = data.sparkSession
     ship_package(spark)
     parts = partitions or max(1, min(spark.sparkContext.defaultParallelism, 8))
-    staged = checkpointed(data.select("x", "y").repartition(parts))
+    staged = checkpointed(data.select(F.col("g").cast("long").alias("g"), "x", "y").repartition(parts))
+    keys = sorted(r["g"] for r in staged.select("g").distinct().collect())
     shapes = {k: v.shape for k, v in init.items()}
-    params = {k: v.copy() for k, v in init.items()}
-    m_state = {k: np.zeros_like(v) for k, v in init.items()}
-    v_state = {k: np.zeros_like(v) for k, v in init.items()}
-    t = 0
-    best, since, best_params = np.inf, 0, params
+    state = {g: {"p": {k: v.copy() for k, v in init.items()}, "m": {k: np.zeros_like(v) for k, v in init.items()},
+                 "v": {k: np.zeros_like(v) for k, v in init.items()}, "t": 0} for g in keys}
+    best = {g: (np.inf, state[g]["p"]) for g in keys}
+    since = {g: 0 for g in keys}
+    active = set(keys)
+    val = None
+    if validation is not None:
+        val = checkpointed(validation.select(F.col("g").cast("long").alias("g"), "x", "y").repartition(parts))
+
+    def blob(g):
+        st = state[g]
+        return {"p": {k: v.ravel().tolist() for k, v in st["p"].items()}, "m": {k: v.ravel().tolist() for k, v in st["m"].items()},
+                "v": {k: v.ravel().tolist() for k, v in st["v"].items()}, "t": st["t"]}
+
     for rnd in range(rounds):
-        spec = dict(extra, params={k: v.ravel().tolist() for k, v in params.items()},
-                    m={k: v.ravel().tolist() for k, v in m_state.items()},
-                    v={k: v.ravel().tolist() for k, v in v_state.items()},
-                    shapes=shapes, t=t, lr=lr, round=rnd)
+        if not active:
+            break
+        spec = dict(extra, state={str(g): blob(g) for g in active}, shapes=shapes, lr=lr, round=rnd)
         out = staged.mapInPandas(_local_adam(kind, spec, local_epochs, batch, SEED),
-                                 "n long, t long, loss double, params string, m string, v string").collect()
-        total = sum(r["n"] for r in out)
-        new = {k: np.zeros(shapes[k]) for k in shapes}
-        new_m = {k: np.zeros(shapes[k]) for k in shapes}
-        new_v = {k: np.zeros(shapes[k]) for k in shapes}
+                                 "g long, n long, t long, loss double, state string").collect()
+        per_key: dict[int, list] = {}
         for r in out:
-            w = r["n"] / total
-            p, mm, vv = json.loads(r["params"]), json.loads(r["m"]), json.loads(r["v"])
-            for k in shapes:
-                new[k] += w * np.array(p[k]).reshape(shapes[k])
-                new_m[k] += w * np.array(mm[k]).reshape(shapes[k])
-                new_v[k] += w * np.array(vv[k]).reshape(shapes[k])
-        params, m_state, v_state = new, new_m, new_v
-        t = max(r["t"] for r in out)
-        loss = val_loss(params) if val_loss is not None else sum(r["loss"] * r["n"] for r in out) / total
-        if loss + tol < best:
-            best, since, best_params = loss, 0, {k: v.copy() for k, v in params.items()}
+            per_key.setdefault(r["g"], []).append(r)
+        train_loss = {}
+        for g, rows in per_key.items():
+            total = sum(r["n"] for r in rows)
+            acc = {part: {k: np.zeros(shapes[k]) for k in shapes} for part in ("p", "m", "v")}
+            for r in rows:
+                w = r["n"] / total
+                blob_r = json.loads(r["state"])
+                for part in ("p", "m", "v"):
+                    for k in shapes:
+                        acc[part][k] += w * np.array(blob_r[part][k]).reshape(shapes[k])
+            state[g] = {"p": acc["p"], "m": acc["m"], "v": acc["v"], "t": max(r["t"] for r in rows)}
+            train_loss[g] = sum(r["loss"] * r["n"] for r in rows) / total
+        if val is not None:
+            vspec = dict(extra, state={str(g): {"p": blob(g)["p"]} for g in active}, shapes=shapes)
+            vrows = val.mapInPandas(_validation_losses(kind, vspec), "g long, loss double, n long").groupBy("g").agg(
+                F.sum("loss").alias("loss"), F.sum("n").alias("n")).collect()
+            losses = {r["g"]: r["loss"] / r["n"] for r in vrows}
         else:
-            since += 1
-            if since >= patience:
-                break
-    return best_params if val_loss is not None else params
+            losses = train_loss
+        for g in list(active):
+            loss = losses.get(g, train_loss.get(g, np.inf))
+            if loss + tol < best[g][0]:
+                best[g] = (loss, {k: v.copy() for k, v in state[g]["p"].items()})
+                since[g] = 0
+            else:
+                since[g] += 1
+                if since[g] >= patience:
+                    active.discard(g)
+    if val is not None:
+        return {g: best[g][1] for g in keys}
+    return {g: state[g]["p"] for g in keys}
+
+
+def train_by_averaging(data: DataFrame, kind: str, init: dict[str, np.ndarray], extra: dict, rounds: int,
+                       local_epochs: int, batch: int = 200, lr: float = 1e-3, tol: float = 1e-4,
+                       patience: int = 2, validation: DataFrame | None = None,
+                       partitions: int | None = None) -> dict[str, np.ndarray]:
+    """A single model trained by parameter-averaged Adam (``data`` has columns x, y)."""
+    one = data.withColumn("g", F.lit(0))
+    val = validation.withColumn("g", F.lit(0)) if validation is not None else None
+    fitted = train_groups_by_averaging(one, kind, init, extra, rounds, local_epochs, batch, lr, tol, patience, val, partitions)
+    return fitted[0]
 
 
 def glorot(rng, fan_in, fan_out):

@@ -78,6 +78,7 @@ def knn_join(
     exclude_self: bool = False,
     r0: float | None = None,
     match_first: bool = False,
+    partition: Sequence[str] = (),
 ) -> DataFrame:
     """(query id, rank 1..k, neighbour id, distance) with ties broken by smaller neighbour id.
 
@@ -89,13 +90,20 @@ def knn_join(
     category is at squared distance 1 or more, so a query whose k-th same-category
     neighbour lies within distance 1 is exact already.  Only the remaining queries
     go through the general search, which keeps wide one-hot designs fast.
+
+    ``partition`` columns are a hard constraint: a query only meets train rows with
+    the same values there, so many independent searches (one per fold, say) run in
+    the same jobs.
     """
     feats = list(numeric) + list(categorical)
     grid = list(grid or numeric[:3])
-    q = queries.select(F.col(qid).alias("_qid"), *[F.col(c).alias("q_" + c) for c in feats])
-    t = train.select(F.col(tid).alias("_tid"), *[F.col(c).alias("t_" + c) for c in feats])
+    part_cols = [f"_part{i}" for i in range(len(partition))]
+    q = queries.select(F.col(qid).alias("_qid"), *[F.col(c).alias(p) for c, p in zip(partition, part_cols)],
+                       *[F.col(c).alias("q_" + c) for c in feats])
+    t = train.select(F.col(tid).alias("_tid"), *[F.col(c).alias(p) for c, p in zip(partition, part_cols)],
+                     *[F.col(c).alias("t_" + c) for c in feats])
     keep = k + 1 if exclude_self else k
-    t = checkpointed(dedupe_positions(t, "_tid", ["t_" + c for c in feats], keep))
+    t = checkpointed(dedupe_positions(t, "_tid", part_cols + ["t_" + c for c in feats], keep))
     stats = t.agg(
         F.count(F.lit(1)).alias("n"),
         *[F.min("t_" + c).alias(f"lo{i}") for i, c in enumerate(grid)],
@@ -121,7 +129,7 @@ def knn_join(
         covers_all = r > span and not phase_match
         qc = _probe_cells(pending, grid, r, "q_")
         tc = t.select("*", *_cells(grid, r, "t_"))
-        keys = [f"_c{i}" for i in range(len(grid))]
+        keys = [f"_c{i}" for i in range(len(grid))] + part_cols
         if phase_match:
             known = F.lit(True)
             for c in categorical:
@@ -136,20 +144,20 @@ def knn_join(
             cand = cand.where(F.col("_qid") != F.col("_tid"))
         # Exact ties in distance can differ in the last bits depending on summation
         # order; ordering by the rounded value lets the smaller id win them reliably.
-        w = Window.partitionBy("_qid").orderBy(F.round("_d2", 9), "_tid")
-        top = cand.select("_qid", "_tid", "_d2").withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        kth = Window.partitionBy("_qid")
+        w = Window.partitionBy("_qid", *part_cols).orderBy(F.round("_d2", 9), "_tid")
+        top = cand.select("_qid", *part_cols, "_tid", "_d2").withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+        kth = Window.partitionBy("_qid", *part_cols)
         top = top.withColumn("_n", F.count(F.lit(1)).over(kth)).withColumn("_worst", F.max("_d2").over(kth))
         if covers_all:
             done = top
         else:
             bound = min(r * r, 1.0) if phase_match else r * r
             done = top.where((F.col("_n") == k) & (F.col("_worst") <= F.lit(bound)))
-        done = checkpointed(done.select("_qid", "rank", "_tid", "_d2"))
+        done = checkpointed(done.select("_qid", *part_cols, "rank", "_tid", "_d2"))
         results.append(done)
         if covers_all:
             break
-        pending = checkpointed(pending.join(done.select("_qid").distinct(), "_qid", "left_anti"))
+        pending = checkpointed(pending.join(done.select("_qid", *part_cols).distinct(), ["_qid", *part_cols], "left_anti"))
         if pending.isEmpty():
             break
         if phase_match and r >= 1.0:
@@ -161,6 +169,7 @@ def knn_join(
         out = out.unionByName(extra)
     return out.select(
         F.col("_qid").alias(qid),
+        *[F.col(p).alias(c) for c, p in zip(partition, part_cols)],
         F.col("rank").cast("int").alias("rank"),
         F.col("_tid").alias("neighbor_id"),
         F.sqrt("_d2").alias("distance"),
