@@ -97,6 +97,15 @@ def unnest_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_and_reload(rows, spark, "weather_unnested")
 
 
+def payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payloads rejected by the flattening job, with the first reason each one fails."""
+    from varda.sources.payloads import validate
+
+    payloads = read_table(spark, tables_dir, "weather_payloads")
+    checked = validate(payloads, "payload", MEASURES)
+    return checked.where(F.col("reason").isNotNull()).select("payload_id", "station_id", "reason")
+
+
 def request_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each forecast request with its status and rebuilt feature row."""
     from varda.operators.series import request_features as build
