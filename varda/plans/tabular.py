@@ -106,8 +106,9 @@ def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = _cars(spark, tables_dir)
     cols = car_numeric_columns(df)
     out = prof.describe_columns(df, cols, "column_name")
-    n_rows = df.agg(F.count(F.lit(1)).alias("n_rows"))
-    return out.crossJoin(n_rows).select("column_name", "n_rows", "n", "mean", "stddev", "min", "q25", "q50", "q75", "max")
+    n_rows = df.count()
+    return out.select("column_name", F.lit(n_rows).cast("bigint").alias("n_rows"), "n", "mean", "stddev", "min", "q25",
+                      "q50", "q75", "max")
 
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,3 +224,95 @@ def select_by_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
         finite_or_null(F.col(income).cast("double")).alias("income"),
         finite_or_null(F.col(spending).cast("double")).alias("spending"),
     )
+
+
+# --- reference SQL (DuckDB dialect, tables registered as views under their names) ----
+
+CLASS_SHARES_SQL = """
+SELECT income AS label, COUNT(*) AS n, COUNT(*) * 1.0 / SUM(COUNT(*)) OVER () AS share
+FROM income_survey WHERE income IS NOT NULL GROUP BY income
+"""
+
+FEASIBLE_NU_SQL = """
+WITH shares AS (
+  SELECT COUNT(*) * 1.0 / SUM(COUNT(*)) OVER () AS share
+  FROM income_survey WHERE income IS NOT NULL GROUP BY income)
+SELECT MIN(share) AS min_share, LEAST(GREATEST(0.9 * MIN(share), 0.01), 0.5) AS nu FROM shares
+"""
+
+COMPLETE_SPECIMENS_SQL = """
+SELECT * FROM specimens
+WHERE specimen_id IS NOT NULL AND collected_at IS NOT NULL AND site IS NOT NULL AND species IS NOT NULL
+  AND sepal_length_cm IS NOT NULL AND NOT isnan(sepal_length_cm)
+  AND sepal_width_cm IS NOT NULL AND NOT isnan(sepal_width_cm)
+  AND petal_length_cm IS NOT NULL AND NOT isnan(petal_length_cm)
+  AND petal_width_cm IS NOT NULL AND NOT isnan(petal_width_cm)
+"""
+
+SPECIES_CODES_SQL = """
+WITH classes AS (
+  SELECT species, CAST(ROW_NUMBER() OVER (ORDER BY species) - 1 AS INTEGER) AS label_code
+  FROM (SELECT DISTINCT species FROM specimens WHERE species IS NOT NULL))
+SELECT s.specimen_id, s.species, c.label_code FROM specimens s LEFT JOIN classes c USING (species)
+"""
+
+CAR_MEAN_FILL_SQL = """
+WITH fills AS (
+  SELECT {means} FROM car_listings WHERE listed_at < TIMESTAMPTZ '2024-07-01 00:00:00+00')
+SELECT car_id, {filled} FROM car_listings, fills
+""".format(
+    means=", ".join(
+        f"AVG(CASE WHEN isnan({c}::DOUBLE) OR isinf({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END) AS f_{c}"
+        for c in ["symboling", "wheelbase", "carlength", "carwidth", "carheight", "curbweight", "enginesize", "boreratio",
+                  "stroke", "compressionratio", "horsepower", "peakrpm", "citympg", "highwaympg"]
+    ),
+    filled=", ".join(
+        f"COALESCE({c}::DOUBLE, f_{c}) AS {c}"
+        for c in ["symboling", "wheelbase", "carlength", "carwidth", "carheight", "curbweight", "enginesize", "boreratio",
+                  "stroke", "compressionratio", "horsepower", "peakrpm", "citympg", "highwaympg"]
+    ),
+)
+
+CAR_STANDARDIZED_SQL = """
+WITH stats AS (
+  SELECT {stats} FROM car_listings WHERE listed_at < TIMESTAMPTZ '2024-07-01 00:00:00+00')
+SELECT car_id, {scaled} FROM car_listings, stats
+""".format(
+    stats=", ".join(
+        f"AVG({c}::DOUBLE) AS m_{c}, STDDEV_POP({c}::DOUBLE) AS s_{c}"
+        for c in ["symboling", "wheelbase", "carlength", "carwidth", "carheight", "curbweight", "enginesize", "boreratio",
+                  "stroke", "compressionratio", "horsepower", "peakrpm", "citympg", "highwaympg"]
+    ),
+    scaled=", ".join(
+        f"({c}::DOUBLE - m_{c}) / CASE WHEN s_{c} IS NULL OR s_{c} = 0 THEN 1.0 ELSE s_{c} END AS {c}"
+        for c in ["symboling", "wheelbase", "carlength", "carwidth", "carheight", "curbweight", "enginesize", "boreratio",
+                  "stroke", "compressionratio", "horsepower", "peakrpm", "citympg", "highwaympg"]
+    ),
+)
+
+CARNAME_ONE_HOT_SQL = """
+WITH vocab AS (
+  SELECT carname, CAST(ROW_NUMBER() OVER (ORDER BY carname) - 1 AS INTEGER) AS position
+  FROM (SELECT DISTINCT carname FROM car_listings
+        WHERE listed_at < TIMESTAMPTZ '2024-07-01 00:00:00+00' AND carname IS NOT NULL)),
+size AS (SELECT CAST(COUNT(*) AS INTEGER) AS vocabulary_size FROM vocab)
+SELECT c.car_id, v.position, size.vocabulary_size
+FROM car_listings c LEFT JOIN vocab v USING (carname), size
+"""
+
+CAR_PROFILE_SQL = """
+WITH long AS (
+  UNPIVOT (SELECT {cols} FROM car_listings) ON {names} INTO NAME column_name VALUE v)
+SELECT column_name, (SELECT COUNT(*) FROM car_listings) AS n_rows, COUNT(v) AS n, AVG(v) AS mean,
+       CASE WHEN COUNT(v) >= 2 THEN STDDEV_SAMP(v) END AS stddev, MIN(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, MAX(v) AS max
+FROM long GROUP BY column_name
+""".format(
+    cols=", ".join(
+        f"{c}::DOUBLE AS {c}"
+        for c in ["symboling", "wheelbase", "carlength", "carwidth", "carheight", "curbweight", "enginesize", "boreratio",
+                  "stroke", "compressionratio", "horsepower", "peakrpm", "citympg", "highwaympg", "price"]
+    ),
+    names=", ".join(["symboling", "wheelbase", "carlength", "carwidth", "carheight", "curbweight", "enginesize",
+                     "boreratio", "stroke", "compressionratio", "horsepower", "peakrpm", "citympg", "highwaympg", "price"]),
+)

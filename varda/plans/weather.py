@@ -287,3 +287,51 @@ def predict_at(spark: SparkSession, tables_dir: str) -> DataFrame:
         status.alias("status"),
         F.when(status == "ok", F.round("prediction", 2)).alias("predicted_temperature"),
     )
+
+
+# --- reference SQL (DuckDB dialect, tables registered as views under their names) ----
+
+_MEASURE_LIST = ", ".join(MEASURES)
+
+CLEAN_SERIES_SQL = f"""
+WITH ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY station_id, ts ORDER BY received_at DESC) AS rn,
+         COUNT(*) OVER (PARTITION BY station_id, ts) AS n_deliveries
+  FROM weather_hourly)
+SELECT station_id, ts,
+       {", ".join(f"CASE WHEN isnan({m}) THEN NULL ELSE {m} END AS {m}" for m in MEASURES)},
+       received_at, n_deliveries
+FROM ranked WHERE rn = 1
+"""
+
+PERSISTENCE_BACKTEST_SQL = f"""
+WITH clean AS ({CLEAN_SERIES_SQL}),
+feats AS (
+  SELECT station_id, ts, temperature_2m, {_MEASURE_LIST},
+         LAG(temperature_2m, 1) OVER w AS lag1, LAG(temperature_2m, 2) OVER w AS lag2,
+         LAG(temperature_2m, 3) OVER w AS lag3,
+         pressure_msl - LAG(pressure_msl, 3) OVER w AS dpress3, cloud_cover - LAG(cloud_cover, 3) OVER w AS dcloud3
+  FROM clean WINDOW w AS (PARTITION BY station_id ORDER BY ts)),
+complete AS (
+  SELECT * FROM feats
+  WHERE {" AND ".join(f"{m} IS NOT NULL" for m in MEASURES)}
+    AND lag1 IS NOT NULL AND lag2 IS NOT NULL AND lag3 IS NOT NULL AND dpress3 IS NOT NULL AND dcloud3 IS NOT NULL),
+split AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY station_id ORDER BY ts) AS pos,
+         COUNT(*) OVER (PARTITION BY station_id) AS n_complete
+  FROM complete)
+SELECT station_id, MAX(n_complete) AS n_complete, CAST(FLOOR(MAX(n_complete) * 0.8) AS BIGINT) AS n_train,
+       COUNT(*) FILTER (WHERE pos > FLOOR(n_complete * 0.8)) AS n_test,
+       AVG(ABS(temperature_2m - lag1)) FILTER (WHERE pos > FLOOR(n_complete * 0.8)) AS mae,
+       SQRT(AVG((temperature_2m - lag1) * (temperature_2m - lag1)) FILTER (WHERE pos > FLOOR(n_complete * 0.8))) AS rmse
+FROM split GROUP BY station_id
+"""
+
+MEASURE_PROFILE_SQL = f"""
+WITH clean AS ({CLEAN_SERIES_SQL}),
+long AS (UNPIVOT (SELECT {_MEASURE_LIST} FROM clean) ON {_MEASURE_LIST} INTO NAME measure VALUE v)
+SELECT measure, COUNT(v) AS n, AVG(v) AS mean, CASE WHEN COUNT(v) >= 2 THEN STDDEV_SAMP(v) END AS stddev,
+       MIN(v) AS min, quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75,
+       MAX(v) AS max
+FROM long GROUP BY measure
+"""
