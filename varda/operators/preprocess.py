@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varda.functions.numeric import finite_or_null
-from varda.operators.profile import exact_quantiles, to_long
+from varda.operators.profile import exact_quantiles
 
 
 def mean_fills(train: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
@@ -29,7 +29,7 @@ def mean_fills(train: DataFrame, cols: Sequence[str]) -> dict[str, float | None]
 def median_fills(train: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     """Exact median of the finite, non-NULL training values of each column."""
     finite = train.select(*[finite_or_null(F.col(c).cast("double")).alias(c) for c in cols])
-    q = exact_quantiles(to_long(finite, cols, "column", "value"), "column", "value", [0.5]).collect()
+    q = exact_quantiles(finite, cols, [0.5], "column").collect()
     found = {r["column"]: r["q0"] for r in q}
     return {c: found.get(c) for c in cols}
 

@@ -32,30 +32,33 @@ def to_long(df: DataFrame, cols: Sequence[str], name_col: str = "column", value_
 
 
 def exact_quantiles(
-    long_df: DataFrame, group_col: str, value_col: str, probs: Sequence[float], buckets: int = 256
+    df: DataFrame, cols: Sequence[str], probs: Sequence[float], name_col: str = "column", buckets: int = 256
 ) -> DataFrame:
-    """Exact quantiles by linear interpolation at position p*(n-1), per group.
+    """Exact quantiles by linear interpolation at position p*(n-1), one row per column.
 
-    Returns one row per group with columns ``q0``, ``q1``... in the order of
-    ``probs``; NULL values are ignored and an empty group gives no row.
+    Returns ``name_col`` and ``q0``, ``q1``... in the order of ``probs``; NULL values
+    are ignored and a column without values gives no row.  Values are bucketed by
+    approximate per-column boundaries (MLlib ``Bucketizer``, a binary search per
+    value), bucket sizes are counted, and only the buckets holding the wanted order
+    statistics are sorted; a bucket holding one repeated value is not sorted at all.
     """
-    v = long_df.select(F.col(group_col).alias("g"), F.col(value_col).cast("double").alias("v")).where(
-        F.col("v").isNotNull()
-    )
-    v = v.cache()
+    from pyspark.ml.feature import Bucketizer
+
+    cols = list(cols)
+    vals = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     steps = [i / buckets for i in range(1, buckets)]
-    bounds = v.groupBy("g").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("v", steps, 10000).alias("bounds")
-    )
-    # Bucket of a value: how many boundaries lie strictly below it (equal values share a bucket).
-    bucketed = v.join(F.broadcast(bounds), "g").select(
-        "g", "v", "n", F.size(F.filter("bounds", lambda b: b < F.col("v"))).alias("b")
-    )
-    stats = bucketed.groupBy("g", "b").agg(
-        F.count(F.lit(1)).alias("cnt"), F.min("v").alias("vmin"), F.max("v").alias("vmax"), F.first("n").alias("n")
-    )
-    w = Window.partitionBy("g").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("start", F.coalesce(F.sum("cnt").over(w), F.lit(0)))
+    approx = vals.agg(*[F.percentile_approx(c, steps, 10000).alias(c) for c in cols]).collect()[0]
+    splits = [[float("-inf"), *sorted(set(approx[c] or [])), float("inf")] for c in cols]
+    bucket_cols = [f"_b{i}" for i in range(len(cols))]
+    bucketed = Bucketizer(splitsArray=splits, inputCols=cols, outputCols=bucket_cols, handleInvalid="keep").transform(vals)
+    pairs = F.array(*[F.struct(F.lit(c).alias("g"), F.col(c).alias("v"), F.col(b).cast("int").alias("b"))
+                      for c, b in zip(cols, bucket_cols)])
+    long_b = bucketed.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("v").isNotNull() & ~F.isnan("v"))
+    long_b = long_b.cache()
+    stats = long_b.groupBy("g", "b").agg(F.count(F.lit(1)).alias("cnt"), F.min("v").alias("vmin"), F.max("v").alias("vmax"))
+    before = Window.partitionBy("g").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    total = Window.partitionBy("g")
+    stats = stats.withColumn("start", F.coalesce(F.sum("cnt").over(before), F.lit(0))).withColumn("n", F.sum("cnt").over(total))
     # Wanted ranks (0-based): floor and ceil of p*(n-1) for every probability.
     wants = []
     for i, p in enumerate(probs):
@@ -65,20 +68,17 @@ def exact_quantiles(
     targets = stats.select("g", "b", "start", "cnt", "vmin", "vmax", F.explode(F.array(*wants)).alias("t")).where(
         (F.col("t.r") >= F.col("start")) & (F.col("t.r") < F.col("start") + F.col("cnt"))
     )
-    targets = targets.select("g", "b", "start", "vmin", "vmax", "t.i", "t.r", "t.side", "t.pos")
+    targets = targets.select("g", "b", "start", "vmin", "vmax", "t.i", "t.r", "t.side", "t.pos").cache()
     const = targets.where(F.col("vmin") == F.col("vmax")).select("g", "i", "side", "pos", F.col("vmin").alias("val"))
     varied = targets.where(F.col("vmin") != F.col("vmax"))
     need = varied.select("g", "b").distinct()
-    ranked = (
-        bucketed.join(F.broadcast(need), ["g", "b"], "left_semi")
-        .withColumn("lr", F.row_number().over(Window.partitionBy("g", "b").orderBy("v")) - 1)
+    ranked = long_b.join(F.broadcast(need), ["g", "b"], "left_semi").withColumn(
+        "lr", F.row_number().over(Window.partitionBy("g", "b").orderBy("v")) - 1
+    )
+    picked = ranked.join(F.broadcast(varied.select("g", "b", "start", "i", "r", "side", "pos")), ["g", "b"]).where(
+        F.col("lr") + F.col("start") == F.col("r")
     )
-    picked = ranked.join(
-        F.broadcast(varied.select("g", "b", "start", "i", "r", "side", "pos")),
-        ["g", "b"],
-    ).where(F.col("lr") + F.col("start") == F.col("r"))
-    picked = picked.select("g", "i", "side", "pos", F.col("v").alias("val"))
-    both = const.unionByName(picked)
+    both = const.unionByName(picked.select("g", "i", "side", "pos", F.col("v").alias("val")))
     pivot = both.groupBy("g", "i").agg(
         F.first("pos").alias("pos"),
         F.max(F.when(F.col("side") == "lo", F.col("val"))).alias("lo"),
@@ -87,7 +87,7 @@ def exact_quantiles(
     frac = F.col("pos") - F.floor("pos")
     pivot = pivot.withColumn("q", F.when(frac == 0, F.col("lo")).otherwise(F.col("lo") + (F.col("hi") - F.col("lo")) * frac))
     out = pivot.groupBy("g").agg(*[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"q{i}") for i in range(len(probs))])
-    return out.withColumnRenamed("g", group_col)
+    return out.withColumnRenamed("g", name_col)
 
 
 def describe_columns(df: DataFrame, cols: Sequence[str], name_col: str = "column_name") -> DataFrame:
@@ -100,7 +100,7 @@ def describe_columns(df: DataFrame, cols: Sequence[str], name_col: str = "column
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    q = exact_quantiles(long_df, name_col, "value", [0.25, 0.5, 0.75]).select(
+    q = exact_quantiles(df, cols, [0.25, 0.5, 0.75], name_col).select(
         name_col, F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75")
     )
     names = df.sparkSession.createDataFrame([(c,) for c in cols], T.StructType([T.StructField(name_col, T.StringType())]))
@@ -122,25 +122,32 @@ def correlation_long(df: DataFrame, cols: Sequence[str], a_name: str, b_name: st
     """Pearson r of every ordered pair, over rows where both are non-NULL, rounded.
 
     NULL when fewer than two such rows exist or either column is constant there.
-    One aggregation computes every unordered pair; the result is mirrored.
+    Each row contributes one (pair, x, y) entry per unordered pair, and a grouped
+    aggregation with map-side combining accumulates the co-moments per pair; the
+    result is mirrored to both orders.
     """
-    aggs: list[Column] = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            r = safe_div(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-            alias = f"r_{len(pairs)}"
-            aggs.append(F.when(F.regr_count(y, x) >= 2, r).alias(alias))
-            pairs.append((a, b, alias))
-    row = df.agg(*aggs)
-    entries = []
-    for a, b, alias in pairs:
-        entries.append(F.struct(F.lit(a).alias(a_name), F.lit(b).alias(b_name), F.col(alias).alias("r")))
+    cols = list(cols)
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    entries = F.array(*[
+        F.struct(F.lit(k).alias("k"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for k, (a, b) in enumerate(pairs)
+    ])
+    long = df.select(F.explode(entries).alias("e")).select("e.*").where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    agg = long.groupBy("k").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+    )
+    r = F.when(F.col("n") >= 2, safe_div(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
+    keyed = agg.select("k", F.round(r, digits).alias("r"))
+    names = []
+    for k, (a, b) in enumerate(pairs):
+        names.append((k, a, b))
         if a != b:
-            entries.append(F.struct(F.lit(b).alias(a_name), F.lit(a).alias(b_name), F.col(alias).alias("r")))
-    out = row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    return out.select(a_name, b_name, F.round("r", digits).alias("r"))
+            names.append((k, b, a))
+    lookup = df.sparkSession.createDataFrame(names, f"k int, {a_name} string, {b_name} string")
+    return lookup.join(keyed, "k", "left").select(a_name, b_name, "r")
 
 
 def class_distribution(df: DataFrame, label: str) -> DataFrame:

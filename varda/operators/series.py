@@ -61,7 +61,7 @@ def latest_deliveries(raw: DataFrame, keys: list[str], ts: str, received: str, m
     )
 
 
-def _feature_exprs(t: dict[str, Column], cal: dict[str, Column], mode: str, w) -> dict[str, Column]:
+def _feature_exprs(cal: dict[str, Column], mode: str, w) -> dict[str, Column]:
     def lag(name: str, n: int) -> Column:
         return F.lag(F.col(name), n).over(w)
 
@@ -93,7 +93,7 @@ def _feature_exprs(t: dict[str, Column], cal: dict[str, Column], mode: str, w) -
 
 def feature_columns(ts: str, mode: str, w) -> dict[str, Column]:
     """The twenty feature expressions over window ``w`` (ordered by ``ts``)."""
-    return _feature_exprs({}, cyclic_calendar(F.col(ts)), mode, w)
+    return _feature_exprs(cyclic_calendar(F.col(ts)), mode, w)
 
 
 def request_features(requests: DataFrame, clean: DataFrame, key: str = "station_id", at: str = "at", ts: str = "ts") -> DataFrame:
@@ -131,7 +131,7 @@ def series_features(
     or any feature are dropped, which removes each series' warm-up rows.
     """
     w = Window.partitionBy(*keys).orderBy(ts)
-    feats = _feature_exprs({}, cyclic_calendar(F.col(ts)), mode, w)
+    feats = _feature_exprs(cyclic_calendar(F.col(ts)), mode, w)
     out = clean.select(*keys, ts, F.col(TARGET), *[e.alias(n) for n, e in feats.items()])
     if complete_only:
         out = out.dropna(how="any", subset=[TARGET, *FEATURES])

@@ -7,11 +7,11 @@ and read back, so later stages start from a short lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varda.operators.series import FEATURES, MEASURES, TARGET, chronological_split, latest_deliveries, series_features
-from varda.session import ship_package, work_dir, write_and_reload
+from varda.session import ship_package, write_and_reload
 from varda.sources.tables import read_table
 
 KEYS = ["station_id"]
