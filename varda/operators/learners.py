@@ -77,7 +77,7 @@ def naive_bayes(train: DataFrame):
     return NaiveBayes(labelCol="label", modelType="gaussian").fit(train)
 
 
-def forest_regressor(train: DataFrame, trees: int = 300, max_depth: int = 12, features: str = "features",
+def forest_regressor(train: DataFrame, trees: int = 300, max_depth: int = 8, features: str = "features",
                      max_bins: int = 64):
     return RandomForestRegressor(featuresCol=features, labelCol="label", numTrees=trees, featureSubsetStrategy="all",
                                  maxDepth=max_depth, maxBins=max_bins, seed=SEED, bootstrap=True, subsamplingRate=1.0, maxMemoryInMB=1024,
