@@ -71,3 +71,21 @@ def test_validity_indices_example(spark):
     assert CL.calinski_harabasz(summaries) == pytest.approx(50.0)
     assert CL.davies_bouldin(summaries) == pytest.approx(0.2)
     assert CL.silhouette(pts, "id", ["x", "y"]) == pytest.approx(79 / 99)
+
+
+def test_silhouette_with_repeated_points_matches_numpy(spark):
+    rng = np.random.RandomState(9)
+    a = np.round(rng.normal(0, 0.3, size=(40, 2)), 1)
+    b = np.round(rng.normal(3, 0.3, size=(30, 2)), 1)
+    x = np.vstack([a, a[:10], b])  # ten points repeated exactly
+    labels = np.array([1] * 50 + [2] * 30)
+    rows = [(i + 1, float(p[0]), float(p[1]), int(c)) for i, (p, c) in enumerate(zip(x, labels))]
+    df = spark.createDataFrame(rows, "id long, x double, y double, cluster long")
+    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(2))
+    s = []
+    for i in range(len(x)):
+        own = labels == labels[i]
+        a_i = d[i, own].sum() / (own.sum() - 1)
+        b_i = d[i, ~own].mean()
+        s.append((b_i - a_i) / max(a_i, b_i))
+    assert CL.silhouette(df, "id", ["x", "y"], block_rows=16) == pytest.approx(np.mean(s), abs=1e-12)

@@ -162,6 +162,8 @@ def davies_bouldin(summaries: list[dict]) -> float | None:
 
 
 def _block_distance_sums(coords: list[str]):
+    """cogroup body: weighted distance sums from each left position to each cluster."""
+
     def fn(left, right):
         import numpy as np
         import pandas as pd
@@ -170,27 +172,21 @@ def _block_distance_sums(coords: list[str]):
             return pd.DataFrame({"pid": [], "other": [], "dist_sum": [], "n": []})
         xl = left[coords].to_numpy(dtype="float64")
         xr = right[coords].to_numpy(dtype="float64")
-        rid = right["pid"].to_numpy()
+        wr = right["m"].to_numpy(dtype="float64")
         rc = right["cluster"].to_numpy()
+        lid = left["pid"].to_numpy()
         out = []
-        labels = np.unique(rc)
-        for start in range(0, len(xl), 1024):
-            part = xl[start:start + 1024]
-            d = np.sqrt(((part[:, None, :] - xr[None, :, :]) ** 2).sum(axis=2))
-            lid = left["pid"].to_numpy()[start:start + 1024]
-            not_self = lid[:, None] != rid[None, :]
-            for lab in labels:
-                mask = (rc == lab)[None, :] & not_self
-                out.append(
-                    pd.DataFrame(
-                        {
-                            "pid": lid,
-                            "other": np.full(len(lid), lab, dtype="int64"),
-                            "dist_sum": np.where(mask, d, 0.0).sum(axis=1),
-                            "n": mask.sum(axis=1).astype("int64"),
-                        }
-                    )
-                )
+        for lab in np.unique(rc):
+            sel = rc == lab
+            for start in range(0, len(xl), 1024):
+                part = xl[start:start + 1024]
+                d = np.sqrt(((part[:, None, :] - xr[sel][None, :, :]) ** 2).sum(axis=2))
+                out.append(pd.DataFrame({
+                    "pid": lid[start:start + 1024],
+                    "other": np.full(len(part), lab, dtype="int64"),
+                    "dist_sum": d @ wr[sel],
+                    "n": np.full(len(part), wr[sel].sum(), dtype="float64"),
+                }))
         return pd.concat(out, ignore_index=True)
 
     return fn
@@ -199,13 +195,17 @@ def _block_distance_sums(coords: list[str]):
 def silhouette(points: DataFrame, pid: str, coords: Sequence[str], cluster: str = "cluster", block_rows: int = 2048) -> float | None:
     """Mean silhouette over non-noise points with plain Euclidean distances (exact).
 
-    The index needs the distance of every pair of points, so the work is quadratic
-    by definition.  Points are cut into blocks of ``block_rows``; each task takes one
-    pair of blocks, computes their distances in NumPy and returns only per (point,
-    cluster) sums, which are then added up.  No pair rows are ever materialised.
+    Points at the same position (always in the same cluster) share one silhouette,
+    so the computation runs over distinct positions weighted by their multiplicity:
+    its cost is bounded by the number of distinct positions, not of points.  The
+    pairwise part is cut into blocks of ``block_rows`` positions; each task takes one
+    pair of blocks, computes their distances in NumPy and returns per (position,
+    cluster) weighted sums only, so no pair rows are ever materialised.
     """
     coords = list(coords)
-    p = points.where(F.col(cluster) != -1).select(F.col(pid).alias("pid"), F.col(cluster).alias("cluster"), *coords)
+    p = points.where(F.col(cluster) != -1).groupBy(F.col(cluster).alias("cluster"), *coords).agg(
+        F.count(F.lit(1)).cast("double").alias("m"), F.min(pid).alias("pid")
+    )
     p = checkpointed(p)
     ship_package(p.sparkSession)
     n = p.count()
@@ -216,7 +216,7 @@ def silhouette(points: DataFrame, pid: str, coords: Sequence[str], cluster: str
     block = F.pmod(F.xxhash64("pid"), F.lit(blocks))
     left = p.withColumn("bl", block).withColumn("br", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     right = p.withColumn("br", block).withColumn("bl", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    schema = "pid long, other long, dist_sum double, n long"
+    schema = "pid long, other long, dist_sum double, n double"
     sums = (
         left.groupBy("bl", "br")
         .cogroup(right.groupBy("bl", "br"))
@@ -224,14 +224,20 @@ def silhouette(points: DataFrame, pid: str, coords: Sequence[str], cluster: str
         .groupBy("pid", "other")
         .agg(F.sum("dist_sum").alias("dist_sum"), F.sum("n").alias("n"))
     )
-    own = p.select("pid", F.col("cluster").alias("own"))
-    j = sums.join(own, "pid").withColumn("mean_d", F.try_divide(F.col("dist_sum"), F.col("n").cast("double")))
-    per = j.groupBy("pid").agg(
+    own = p.select("pid", F.col("cluster").alias("own"), "m")
+    j = sums.join(own, "pid")
+    # Within the own cluster the point itself is excluded from the mean (n - 1 others).
+    mean_d = F.when(F.col("other") == F.col("own"), F.try_divide(F.col("dist_sum"), F.col("n") - 1)).otherwise(
+        F.try_divide(F.col("dist_sum"), F.col("n"))
+    )
+    per = j.withColumn("mean_d", mean_d).groupBy("pid").agg(
+        F.first("m").alias("m"),
         F.max(F.when(F.col("other") == F.col("own"), F.col("mean_d"))).alias("a"),
         F.max(F.when(F.col("other") == F.col("own"), F.col("n"))).alias("n_own"),
         F.min(F.when(F.col("other") != F.col("own"), F.col("mean_d"))).alias("b"),
     )
-    s = F.when(F.coalesce(F.col("n_own"), F.lit(0)) == 0, F.lit(0.0)).otherwise(
+    s = F.when(F.coalesce(F.col("n_own"), F.lit(0.0)) <= 1, F.lit(0.0)).otherwise(
         F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0))
     )
-    return per.agg(F.avg(s).alias("s")).collect()[0]["s"]
+    row = per.agg(F.sum(s * F.col("m")).alias("s"), F.sum("m").alias("w")).collect()[0]
+    return row["s"] / row["w"] if row["w"] else None
