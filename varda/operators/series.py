@@ -150,3 +150,22 @@ def chronological_split(df: DataFrame, keys: list[str], ts: str, train_frac: flo
         .withColumn("n_train", F.floor(F.col("n_complete") * F.lit(train_frac)).cast("bigint"))
         .withColumn("is_train", F.col("position") <= F.col("n_train"))
     )
+
+
+def lags(df: DataFrame, keys: list[str], ts: str, col: str, offsets: list[int]) -> DataFrame:
+    """Adds ``<col>_lag<k>``: the value k rows earlier in each series."""
+    w = Window.partitionBy(*keys).orderBy(ts)
+    return df.select("*", *[F.lag(col, k).over(w).alias(f"{col}_lag{k}") for k in offsets])
+
+
+def rolling_mean(df: DataFrame, keys: list[str], ts: str, col: str, n: int) -> DataFrame:
+    """Adds ``<col>_mean<n>``: mean of the current and n - 1 earlier rows, NULL unless all n are present."""
+    w = Window.partitionBy(*keys).orderBy(ts).rowsBetween(1 - n, 0)
+    full = F.count(F.col(col)).over(w) == n
+    return df.withColumn(f"{col}_mean{n}", F.when(full, F.avg(col).over(w)))
+
+
+def lag_difference(df: DataFrame, keys: list[str], ts: str, col: str, n: int) -> DataFrame:
+    """Adds ``<col>_diff<n>``: the value minus the one n rows earlier."""
+    w = Window.partitionBy(*keys).orderBy(ts)
+    return df.withColumn(f"{col}_diff{n}", F.col(col) - F.lag(col, n).over(w))
