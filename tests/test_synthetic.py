@@ -27,3 +27,16 @@ def test_series_helpers(spark):
     assert [r["v_mean3"] for r in out] == [None, None, 13.0, 14.0, 16.0]
     assert [r["v_diff3"] for r in out] == [None, None, None, 3.0, 6.0]
     assert [r["v_lag2"] for r in out] == [None, None, 10.0, 12.0, 17.0]
+
+
+def test_kernel_svms_beat_linear_on_moons(spark):
+    from varda.operators import metrics as M
+    from varda.plans import classifiers as CS
+
+    moons = make_moons(spark, 1000, 0.1, seed=7)
+    df = moons.select("id", F.col("label").cast("string").alias("label"), "x0", "x1",
+                      F.when(F.col("id") % 5 == 0, "test").otherwise("train").alias("split"))
+    prep = CS.prepare(df, "id", "label", ["x0", "x1"], [], "split", "median")
+    acc = {m: M.classification_metrics(CS.predict(prep, m)).collect()[0]["accuracy"] for m in ("linear_svc", "rbf_svc", "nu_svc")}
+    assert acc["rbf_svc"] > acc["linear_svc"] + 0.05
+    assert acc["nu_svc"] > acc["linear_svc"] + 0.05
