@@ -20,6 +20,7 @@ CASES = [
     ("weather_ingest_hourly", weather.ingest_hourly, weather.CLEAN_SERIES_SQL, ["station_id", "ts"]),
     ("weather_backtest_persistence", weather.backtest_persistence, weather.PERSISTENCE_BACKTEST_SQL, ["station_id"]),
     ("weather_measure_profile", weather.measure_profile, weather.MEASURE_PROFILE_SQL, ["measure"]),
+    ("weather_station_coverage", weather.station_coverage, weather.STATION_COVERAGE_SQL, ["station_id"]),
 ]
 
 

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from varda.operators.series import FEATURES, chronological_split, series_features
+from varda.operators.series import FEATURES, chronological_split, series_coverage, series_features
 from varda.plans import weather
 
 
@@ -76,3 +76,44 @@ def test_request_statuses(spark, tables_dir):
     ok = out.where(F.col("status") == "ok")
     assert ok.where(" OR ".join(f"{c} IS NULL" for c in FEATURES[:6])).count() == 0
     assert set(r[0] for r in out.select("status").distinct().collect()) <= {"ok", "absent", "short_history"}
+
+
+def test_series_coverage_hand_worked(spark):
+    t = lambda h: pd.Timestamp("2024-03-30") + pd.Timedelta(hours=h)
+    r = lambda h: (pd.Timestamp("2024-06-01") + pd.Timedelta(minutes=h)).tz_localize("UTC")
+    rows = [
+        # station 1: hours 0, 1, 2, then an outage of 7 hours, 10, 11, then a 2-hour gap, 14
+        (1, t(0), r(0)), (1, t(0), r(0)), (1, t(0), r(0)),  # one delivery and two copies
+        (1, t(1), r(1)), (1, t(1), r(5)),  # a re-delivery of hour 1
+        (1, t(2), r(2)),
+        (1, t(10), r(10)), (1, t(11), r(11)), (1, t(11), r(30)), (1, t(11), r(30)),
+        (1, t(14), r(14)),
+        # station 2: a single hour
+        (2, t(5), r(5)),
+    ]
+    df = spark.createDataFrame(
+        [(k, a.to_pydatetime(), b.to_pydatetime()) for k, a, b in rows],
+        "station_id long, ts timestamp_ntz, received_at timestamp")
+    got = {row["station_id"]: row.asDict() for row in series_coverage(df, ["station_id"], "ts", "received_at", 6).collect()}
+    one = got[1]
+    assert one["span_hours"] == 15 and one["hours_present"] == 6 and one["missing_hours"] == 9
+    assert one["coverage"] == pytest.approx(6 / 15)
+    assert one["outages"] == 1 and one["longest_outage_hours"] == 7
+    assert one["deliveries"] == 11 and one["copies"] == 3 and one["redelivered_hours"] == 2
+    two = got[2]
+    assert two["span_hours"] == 1 and two["coverage"] == 1.0
+    assert two["outages"] == 0 and two["longest_outage_hours"] == 0 and two["copies"] == 0
+
+
+def test_series_coverage_ignores_session_time_zone(spark):
+    # 2024-03-31 02:00 does not exist in Europe/Madrid; the wall clock still counts it.
+    hours = [pd.Timestamp("2024-03-31 00:00") + pd.Timedelta(hours=h) for h in (0, 1, 5)]
+    df = spark.createDataFrame([(1, h.to_pydatetime(), h.to_pydatetime()) for h in hours],
+                               "station_id long, ts timestamp_ntz, received_at timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Madrid")
+        row = series_coverage(df, ["station_id"], "ts", "received_at", 3).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row["span_hours"] == 6 and row["longest_outage_hours"] == 3 and row["outages"] == 1

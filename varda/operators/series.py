@@ -169,3 +169,57 @@ def lag_difference(df: DataFrame, keys: list[str], ts: str, col: str, n: int) ->
     """Adds ``<col>_diff<n>``: the value minus the one n rows earlier."""
     w = Window.partitionBy(*keys).orderBy(ts)
     return df.withColumn(f"{col}_diff{n}", F.col(col) - F.lag(col, n).over(w))
+
+
+def wall_clock_hours(start: Column, end: Column) -> Column:
+    """Whole hours from ``start`` to ``end`` on the local wall clock, whatever the session time zone.
+
+    Series hours are local wall-clock times; differencing them through an instant
+    type would shift by an hour across daylight-saving changes of the session zone.
+    """
+    return F.date_diff(end.cast("date"), start.cast("date")) * 24 + F.hour(end) - F.hour(start)
+
+
+def series_coverage(raw: DataFrame, keys: list[str], ts: str, received: str, min_gap: int) -> DataFrame:
+    """Per series: span, hours present and missing, outages, copies and re-delivered hours.
+
+    Reads raw deliveries, where rows equal in (keys, ts, received) are copies of one
+    delivery and a later ``received`` for the same hour is a re-delivery.  An outage
+    is a run of at least ``min_gap`` absent hours between two present ones.  The
+    deliveries are shuffled once, by series key, as three narrow columns; the
+    per-delivery and per-hour aggregations and the gap window then run inside that
+    partitioning without further exchanges.
+    """
+    by_series = raw.select(*keys, ts, received).repartition(*keys)
+    versions = by_series.groupBy(*keys, ts, received).agg(F.count(F.lit(1)).alias("_rows"))
+    hours = versions.groupBy(*keys, ts).agg(
+        F.count(F.lit(1)).alias("_versions"), F.sum("_rows").alias("_rows")
+    )
+    w = Window.partitionBy(*keys).orderBy(ts)
+    gap = wall_clock_hours(F.lag(ts).over(w), F.col(ts)) - 1
+    hours = hours.withColumn("_gap", gap)
+    out = hours.groupBy(*keys).agg(
+        F.min(ts).alias("first_hour"),
+        F.max(ts).alias("last_hour"),
+        F.count(F.lit(1)).alias("hours_present"),
+        F.count(F.when(F.col("_gap") >= min_gap, 1)).alias("outages"),
+        F.coalesce(F.max("_gap"), F.lit(0)).cast("bigint").alias("longest_outage_hours"),
+        F.sum("_rows").alias("deliveries"),
+        (F.sum("_rows") - F.sum("_versions")).alias("copies"),
+        F.count(F.when(F.col("_versions") > 1, 1)).alias("redelivered_hours"),
+    )
+    span = wall_clock_hours(F.col("first_hour"), F.col("last_hour")) + 1
+    return out.select(
+        *keys,
+        "first_hour",
+        "last_hour",
+        span.cast("bigint").alias("span_hours"),
+        "hours_present",
+        (span - F.col("hours_present")).cast("bigint").alias("missing_hours"),
+        (F.col("hours_present") / span).alias("coverage"),
+        "outages",
+        "longest_outage_hours",
+        "deliveries",
+        "copies",
+        "redelivered_hours",
+    )

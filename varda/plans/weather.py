@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varda.operators.series import FEATURES, MEASURES, TARGET, chronological_split, latest_deliveries, series_features
+from varda.operators.series import (
+    FEATURES,
+    MEASURES,
+    TARGET,
+    chronological_split,
+    latest_deliveries,
+    series_coverage,
+    series_features,
+)
 from varda.session import ship_package, write_and_reload
 from varda.sources.tables import read_table
 
@@ -30,6 +38,22 @@ def ingest_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_and_reload(clean, spark, "weather_clean")
 
 
+# Shortest run of absent hours reported as an outage: longer than the three-hour
+# lags the series features look back over.
+OUTAGE_HOURS = 6
+
+
+def station_coverage(spark: SparkSession, tables_dir: str, min_gap_hours: int = OUTAGE_HOURS) -> DataFrame:
+    """Per station: first and last hour, hours present and missing, outages, copies and re-deliveries.
+
+    Read from the raw deliveries, before deduplication, so a team can decide which
+    stations have enough continuous history to train on and which deliveries to
+    re-fetch or clean at the source.
+    """
+    raw = read_table(spark, tables_dir, "weather_hourly")
+    return series_coverage(raw, KEYS, "ts", "received_at", min_gap_hours)
+
+
 def clean_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_hourly(spark, tables_dir)
 
@@ -335,3 +359,23 @@ SELECT measure, COUNT(v) AS n, AVG(v) AS mean, CASE WHEN COUNT(v) >= 2 THEN STDD
        MAX(v) AS max
 FROM long GROUP BY measure
 """
+
+STATION_COVERAGE_SQL = f"""
+WITH versions AS (
+  SELECT station_id, ts, received_at, COUNT(*) AS n_rows FROM weather_hourly GROUP BY station_id, ts, received_at),
+hours AS (
+  SELECT station_id, ts, COUNT(*) AS n_versions, SUM(n_rows) AS n_rows FROM versions GROUP BY station_id, ts),
+gaps AS (
+  SELECT *, date_diff('hour', LAG(ts) OVER (PARTITION BY station_id ORDER BY ts), ts) - 1 AS gap FROM hours)
+SELECT station_id, MIN(ts) AS first_hour, MAX(ts) AS last_hour,
+       date_diff('hour', MIN(ts), MAX(ts)) + 1 AS span_hours,
+       COUNT(*) AS hours_present,
+       date_diff('hour', MIN(ts), MAX(ts)) + 1 - COUNT(*) AS missing_hours,
+       COUNT(*) / (date_diff('hour', MIN(ts), MAX(ts)) + 1) AS coverage,
+       COUNT(*) FILTER (WHERE gap >= {OUTAGE_HOURS}) AS outages,
+       COALESCE(MAX(gap), 0) AS longest_outage_hours,
+       SUM(n_rows) AS deliveries,
+       SUM(n_rows) - SUM(n_versions) AS copies,
+       COUNT(*) FILTER (WHERE n_versions > 1) AS redelivered_hours
+FROM gaps GROUP BY station_id
+"""
