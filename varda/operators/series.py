@@ -185,13 +185,14 @@ def series_coverage(raw: DataFrame, keys: list[str], ts: str, received: str, min
 
     Reads raw deliveries, where rows equal in (keys, ts, received) are copies of one
     delivery and a later ``received`` for the same hour is a re-delivery.  An outage
-    is a run of at least ``min_gap`` absent hours between two present ones.  The
-    deliveries are shuffled once, by series key, as three narrow columns; the
-    per-delivery and per-hour aggregations and the gap window then run inside that
-    partitioning without further exchanges.
+    is a run of at least ``min_gap`` absent hours between two present ones.  Copies
+    are counted map-side first (partial aggregation on (keys, ts, received)), so the
+    raw rows are never shuffled by series key: a series with most of the deliveries
+    is spread over tasks by hour and delivery.  Only the per-hour rows, at most one
+    per series and hour, reach the per-series gap window.
     """
-    by_series = raw.select(*keys, ts, received).repartition(*keys)
-    versions = by_series.groupBy(*keys, ts, received).agg(F.count(F.lit(1)).alias("_rows"))
+    narrow = raw.select(*keys, ts, received)
+    versions = narrow.groupBy(*keys, ts, received).agg(F.count(F.lit(1)).alias("_rows"))
     hours = versions.groupBy(*keys, ts).agg(
         F.count(F.lit(1)).alias("_versions"), F.sum("_rows").alias("_rows")
     )
