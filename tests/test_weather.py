@@ -17,7 +17,7 @@ def test_rolling_and_difference_example(spark):
         [tuple(v.to_pydatetime() if isinstance(v, pd.Timestamp) else v for v in r) for r in rows],
         "station_id long, ts timestamp_ntz, temperature_2m double, relative_humidity_2m double, dew_point_2m double, "
         "pressure_msl double, cloud_cover double, shortwave_radiation double, wind_speed_10m double, wind_direction_10m double")
-    out = series_features(df, ["station_id"], "ts", "reference", complete_only=False).orderBy("ts").collect()
+    out = series_features(df, ["station_id"], "ts", "same_hour", complete_only=False).orderBy("ts").collect()
     assert [r["roll3"] for r in out] == [None, None, 13.0, 14.0, 16.0]
     assert [r["dpress3"] for r in out] == [None, None, None, 3.0, 6.0]
     assert [r["td_spread"] for r in out] == [t - 5.0 for t in temps]

@@ -66,7 +66,7 @@ def _feature_exprs(cal: dict[str, Column], mode: str, w) -> dict[str, Column]:
         return F.lag(F.col(name), n).over(w)
 
     feats: dict[str, Column] = dict(cal)
-    if mode == "reference":
+    if mode == "same_hour":
         for c in COVARIATES:
             feats[c] = F.col(c)
         feats["lag1"] = lag(TARGET, 1)
@@ -97,7 +97,7 @@ def feature_columns(ts: str, mode: str, w) -> dict[str, Column]:
 
 
 def request_features(requests: DataFrame, clean: DataFrame, key: str = "station_id", at: str = "at", ts: str = "ts") -> DataFrame:
-    """Serveability and reference features of each distinct (key, at) request.
+    """Serveability and same-hour features of each distinct (key, at) request.
 
     The history of a request is its series' rows from 00:00 of the previous day to
     23:00 of its own day.  Requests join their history on (key, day) for those two
@@ -111,7 +111,7 @@ def request_features(requests: DataFrame, clean: DataFrame, key: str = "station_
     hist = clean.withColumn("_day", F.to_date(F.col(ts)))
     joined = days.join(hist, [key, "_day"])
     w = Window.partitionBy(key, at).orderBy(ts)
-    feats = feature_columns(ts, "reference", w)
+    feats = feature_columns(ts, "same_hour", w)
     staged = joined.select(key, at, ts, F.row_number().over(w).alias("_pos"), *[e.alias(n) for n, e in feats.items()])
     at_rows = staged.where(F.col(ts) == F.col(at)).drop(ts)
     out = req.join(at_rows, [key, at], "left")
@@ -121,11 +121,11 @@ def request_features(requests: DataFrame, clean: DataFrame, key: str = "station_
 
 
 def series_features(
-    clean: DataFrame, keys: list[str], ts: str = "ts", mode: str = "reference", complete_only: bool = True
+    clean: DataFrame, keys: list[str], ts: str = "ts", mode: str = "same_hour", complete_only: bool = True
 ) -> DataFrame:
     """The twenty features per series row; rows count, not hours, so gaps are bridged.
 
-    ``mode="reference"`` reproduces the original features, two of which contain the
+    ``mode="same_hour"`` uses the current hour as well, so two features contain the
     current target (``roll3`` and ``td_spread``); ``mode="causal"`` builds every
     feature from earlier rows only.  With ``complete_only`` rows missing the target
     or any feature are dropped, which removes each series' warm-up rows.

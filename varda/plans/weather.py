@@ -58,9 +58,9 @@ def clean_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_hourly(spark, tables_dir)
 
 
-def reference_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Twenty features per station-hour, as originally defined (two contain the target)."""
-    return series_features(clean_series(spark, tables_dir), KEYS, "ts", mode="reference")
+def station_hour_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty features per station-hour in the same-hour layout (two contain the current target)."""
+    return series_features(clean_series(spark, tables_dir), KEYS, "ts", mode="same_hour")
 
 
 def causal_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def _per_station_errors(scored: DataFrame) -> DataFrame:
 
 def backtest_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station: chronological 80/20 split of complete rows, 'same as previous row' forecast."""
-    feats = reference_features(spark, tables_dir)
+    feats = station_hour_features(spark, tables_dir)
     split = chronological_split(feats, KEYS, "ts", 0.8).withColumn("prediction", F.col("lag1"))
     return _per_station_errors(split).select("station_id", "n_complete", "n_train", "n_test", "mae", "rmse")
 
@@ -210,9 +210,9 @@ def _boosted_backtest(pdf):
 
 
 def backtest_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per station: Huber-loss boosted trees on the earlier 80% of reference feature rows."""
+    """Per station: Huber-loss boosted trees on the earlier 80% of same-hour feature rows."""
     ship_package(spark)
-    feats = reference_features(spark, tables_dir)
+    feats = station_hour_features(spark, tables_dir)
     split = chronological_split(feats, KEYS, "ts", 0.8).select("station_id", "ts", TARGET, *FEATURES, "is_train")
     schema = "station_id long, n_complete long, n_train long, n_test long, mae double, rmse double"
     return split.groupBy("station_id").applyInPandas(_boosted_backtest, schema)
@@ -248,7 +248,7 @@ def train_models(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
     from varda.session import new_output_path
     from varda.sources.model_store import save_table_model
 
-    feats = reference_features(spark, tables_dir).select("station_id", "ts", TARGET, *FEATURES)
+    feats = station_hour_features(spark, tables_dir).select("station_id", "ts", TARGET, *FEATURES)
     params = feats.groupBy("station_id").applyInPandas(_train_station, MODEL_SCHEMA)
     path = new_output_path(spark, "weather_models")
     save_table_model(params, FEATURES, path)
