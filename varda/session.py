@@ -79,9 +79,10 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs that run Python on executors (grouped pandas functions, Arrow UDFs) pickle
     functions by reference, so executors must import the package.  The package is
-    zipped on the driver and distributed with ``addPyFile``, as for any job that
-    ships its own code.
+    zipped in memory, written into the shared work folder through the cluster's file
+    system and added with ``addPyFile``, so every executor fetches the same copy.
     """
+    import io
     import zipfile
 
     sc = spark.sparkContext
@@ -89,12 +90,21 @@ def ship_package(spark: SparkSession) -> None:
     if key in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="varda-code-"), "varda.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(root):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    sc.addPyFile(target)
+    target = os.path.join(work_dir(spark), "code", f"varda-{uuid.uuid4().hex[:12]}.zip")
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, False)
+    try:
+        out.write(buf.getvalue())
+    finally:
+        out.close()
+    sc.addPyFile(str(fs.makeQualified(path).toString()))
     _SHIPPED.add(key)
