@@ -31,7 +31,7 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 32, 6
 COMPONENTS = BANDS * BAND_ROWS
 _BITS = 44  # of a shingle's hash; the rest of a 64-bit key tells the document or the copy
-_PRINT = 2 * COMPONENTS // 64
+_PRINT_BITS = 4  # of each component, to estimate similarity with
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -117,7 +117,7 @@ def bag_minhash(
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Band keys, and two bits of every component to estimate similarity with."""
+    """Band keys and prints: a few bits of every component."""
     for batch in slices(batches, "words"):
         words = batch.column("words").to_pylist()
         text, shingle, count = shingles(words)
@@ -125,7 +125,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(words), BANDS))
         for i in range(BAND_ROWS):
             keys = _mix(keys + values[:, i::BAND_ROWS])
-        bits = (_mix(values)[:, :, None] >> np.arange(62, 64, dtype=np.uint64)).astype(np.uint8) & 1
+        bits = (_mix(values)[:, :, None] >> np.arange(64 - _PRINT_BITS, 64, dtype=np.uint64)).astype(np.uint8) & 1
         prints = np.packbits(bits.reshape(len(words), -1), axis=1).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [
@@ -165,10 +165,14 @@ def word_sequence(text: Column) -> Column:
 
 
 def _alike(a: str, b: str, similarity: float) -> Column:
-    """Whether the prints allow ``similarity``, with 3.5 standard errors to spare."""
-    differing = sum((F.bit_count(F.col(f"{a}.prints")[i].bitwiseXOR(F.col(f"{b}.prints")[i])) for i in range(_PRINT)), F.lit(0))
+    """Whether the prints allow ``similarity``, with three standard errors to spare."""
+    differing = sum(
+        (F.bit_count(F.col(f"{a}.prints")[i].bitwiseXOR(F.col(f"{b}.prints")[i])) for i in range(COMPONENTS * _PRINT_BITS // 64)),
+        F.lit(0),
+    )
     apart = 1 - similarity
-    return differing <= COMPONENTS * (apart + 3.5 * ((1.5 * apart - apart**2) / COMPONENTS) ** 0.5)
+    error = (((1 + 1 / _PRINT_BITS) * apart - apart**2) / COMPONENTS) ** 0.5
+    return differing <= COMPONENTS * _PRINT_BITS / 2 * (apart + 3 * error)
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -194,9 +198,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     # Texts with the same words are one node, named by its smallest doc_id.
     nodes = signed.groupBy("digest").agg(F.min("doc_id").alias("id"))
     distinct = signed.join(nodes, [signed["digest"] == nodes["digest"], signed["doc_id"] == nodes["id"]]).select("id", "bands", "prints").dropDuplicates(["id"])
-    rows = distinct.select("id", "prints", F.explode("bands").alias("bucket"))
+    rows = distinct.select("id", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", "bucket")).alias("pivot")).where("n > 1")
-    crowded = write_and_reload(rows.join(shared.drop("n"), "bucket"), spark, "buckets")
+    crowded = write_and_reload(rows.join(shared.drop("n"), "bucket").join(distinct.select("id", "prints"), "id"), spark, "buckets")
     candidates = crowded.select(F.col("id").alias("doc_id")).distinct()
     bags = write_and_reload(
         texts.select("doc_id", "words").join(candidates, "doc_id", "left_semi").mapInArrow(_bags, "id long, bag binary"), spark, "bags"
@@ -217,8 +221,10 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     placed = crowded.join(classes, crowded["id"] == classes["node"]).select("bucket", "id", "prints", "component")
     split = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     apart = checkpointed(placed.join(split.select("bucket"), "bucket"))
+    apart = apart.join(apart.groupBy("id").agg(F.collect_set("bucket").alias("buckets")), "id")
+    once = F.col("a.bucket") == F.array_min(F.array_intersect("a.buckets", "b.buckets"))  # a pair may share several
     second = links(
-        apart.alias("a").join(apart.alias("b"), (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") < F.col("b.component")) & _alike("a", "b", similarity))
+        apart.alias("a").join(apart.alias("b"), (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") < F.col("b.component")) & _alike("a", "b", similarity) & once)
         .select(F.least("a.id", "b.id").alias("u"), F.greatest("a.id", "b.id").alias("v"))
     )
     classes = connected_components(members, first.unionByName(second))
