@@ -88,9 +88,12 @@ def held_out(doc_id: Column) -> Column:
 
 
 def training_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
-    """About ``rows`` labelled documents outside the held-out fifth: text, label and a random ``draw`` in [0, 1)."""
+    """About ``rows`` labelled documents outside the held-out fifth: text, label and a random ``draw`` in [0, 1).
+
+    The chosen ids are broadcast; their number is bounded by ``rows``.
+    """
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", F.col(label).cast("int").alias("label"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) / float(1 << 30)
     share = rows / max(rows, known.count())
     chosen = known.withColumn("draw", draw / share).where("draw < 1").dropDuplicates(["doc_id"])
-    return documents.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id").select("text", "label", "draw")
+    return documents.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "label", "draw")
