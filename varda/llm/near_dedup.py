@@ -6,9 +6,9 @@ occurs n times owns the points of its process below level n, so the earliest poi
 signature component agrees between two texts with a probability equal to their similarity.
 Bands of components give candidates, and the shingles themselves decide.
 
-Buckets may hold a large part of the corpus, so links are found in two steps.  First every
-member is compared with one random member of its bucket, which joins most of a large group.
-Then only members that are still in different classes are compared with each other.
+Buckets may hold a large part of the corpus.  So every member is first compared with one
+random member of its bucket, twice, which joins most of a large group.  Then only members
+that are still in different classes are compared with each other.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 32, 6
 COMPONENTS = BANDS * BAND_ROWS
+PIVOT_TURNS = 2
 _BITS = 44  # of a shingle's hash; the rest of a 64-bit key tells the document or the copy
 _PRINT_BITS = 4  # of each component, to estimate similarity with
 
@@ -199,39 +200,42 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     nodes = signed.groupBy("digest").agg(F.min("doc_id").alias("id"))
     distinct = signed.join(nodes, [signed["digest"] == nodes["digest"], signed["doc_id"] == nodes["id"]]).select("id", "bands", "prints").dropDuplicates(["id"])
     rows = distinct.select("id", F.explode("bands").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", "bucket")).alias("pivot")).where("n > 1")
-    crowded = write_and_reload(rows.join(shared.drop("n"), "bucket").join(distinct.select("id", "prints"), "id"), spark, "buckets")
+    shared = rows.groupBy("bucket").count().where("count > 1").select("bucket")
+    crowded = write_and_reload(rows.join(shared, "bucket").join(distinct.select("id", "prints"), "id"), spark, "buckets")
     candidates = crowded.select(F.col("id").alias("doc_id")).distinct()
     bags = write_and_reload(
         texts.select("doc_id", "words").join(candidates, "doc_id", "left_semi").mapInArrow(_bags, "id long, bag binary"), spark, "bags"
     ).dropDuplicates(["id"])
 
-    def links(pairs: DataFrame) -> DataFrame:
+    def linked(pairs: DataFrame) -> DataFrame:
+        ends = [F.least("a.id", "b.id").alias("u"), F.greatest("a.id", "b.id").alias("v")]
         sides = [bags.select(F.col("id").alias(c), F.col("bag").alias(f"bag_{c}")) for c in "uv"]
-        both = pairs.distinct().join(sides[0], "u").join(sides[1], "v").select("u", "v", "bag_u", "bag_v")
+        both = pairs.select(ends).distinct().join(sides[0], "u").join(sides[1], "v").select("u", "v", "bag_u", "bag_v")
         return checkpointed(both.mapInArrow(lambda b: _linked(b, similarity), "u long, v long"))
 
     members = candidates.select(F.col("doc_id").alias("node"))
-    pivots = crowded.where("id = pivot").select("bucket", "prints")
-    first = links(
-        crowded.alias("a").join(pivots.alias("b"), F.col("a.bucket").eqNullSafe(F.col("b.bucket")) & (F.col("a.id") != F.col("a.pivot")) & _alike("a", "b", similarity))
-        .select(F.least("a.id", "a.pivot").alias("u"), F.greatest("a.id", "a.pivot").alias("v"))
-    )
-    classes = checkpointed(connected_components(members, first))
-    placed = crowded.join(classes, crowded["id"] == classes["node"]).select("bucket", "id", "prints", "component")
-    split = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    apart = checkpointed(placed.join(split.select("bucket"), "bucket"))
-    apart = apart.join(apart.groupBy("id").agg(F.collect_set("bucket").alias("buckets")), "id")
-    once = F.col("a.bucket") == F.array_min(F.array_intersect("a.buckets", "b.buckets"))  # a pair may share several
-    second = links(
-        apart.alias("a").join(apart.alias("b"), (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") < F.col("b.component")) & _alike("a", "b", similarity) & once)
-        .select(F.least("a.id", "b.id").alias("u"), F.greatest("a.id", "b.id").alias("v"))
-    )
-    classes = connected_components(members, first.unionByName(second))
+    classes, links = members.withColumn("component", F.col("node")), None
+    same_bucket = F.col("a.bucket") == F.col("b.bucket")
+    for turn in range(PIVOT_TURNS + 1):
+        placed = crowded.join(classes, crowded["id"] == classes["node"]).select("bucket", "id", "prints", "component")
+        split = placed.groupBy("bucket").agg(
+            F.min("component").alias("least"), F.max("component").alias("most"), F.min_by("id", F.xxhash64("id", "bucket", F.lit(turn))).alias("pivot")
+        ).where("least < most").select("bucket", "pivot")
+        apart = checkpointed(placed.join(split, "bucket"))
+        if turn < PIVOT_TURNS:
+            others = apart.where("id = pivot")
+            wanted = same_bucket & (F.col("a.component") != F.col("b.component")) & _alike("a", "b", similarity)
+        else:
+            apart = others = apart.join(apart.groupBy("id").agg(F.collect_set("bucket").alias("buckets")), "id")
+            once = F.col("a.bucket") == F.array_min(F.array_intersect("a.buckets", "b.buckets"))  # a pair may share several
+            wanted = same_bucket & (F.col("a.component") < F.col("b.component")) & _alike("a", "b", similarity) & once
+        found = linked(apart.alias("a").join(others.alias("b"), wanted))
+        links = found if links is None else links.unionByName(found)
+        classes = checkpointed(connected_components(members, links))
     named = nodes.join(classes, nodes["id"] == classes["node"], "left").select("digest", F.coalesce("component", "id").alias("class_id"))
-    found = signed.select("doc_id", "digest").join(named, "digest").select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))
+    placed = signed.select("doc_id", "digest").join(named, "digest").select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))
     alone = documents.where("doc_id is null").select(*(F.lit(None).cast("bigint").alias(c) for c in ("doc_id", "class_id")), F.lit(True).alias("kept"))
-    return found.unionByName(alone)
+    return placed.unionByName(alone)
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
