@@ -28,11 +28,11 @@ from varda.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, BAND_ROWS = 32, 6
+BANDS, BAND_ROWS = 32, 7
 COMPONENTS = BANDS * BAND_ROWS
 PIVOT_TURNS = 2
 _BITS = 44  # of a shingle's hash; the rest of a 64-bit key tells the document or the copy
-_PRINT_BITS = 4  # of each component, to estimate similarity with
+_PRINT_BITS = 8  # of each component, to estimate similarity with
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -130,19 +130,19 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prints = np.packbits(bits.reshape(len(words), -1), axis=1).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [
-                batch.column("doc_id"), batch.column("digest"),
+                batch.column("doc_id"), batch.column("digest"), pa.array(np.bincount(text, count, len(words)).astype(np.int64)),
                 *(pa.FixedSizeListArray.from_arrays(pa.array(x.view(np.int64).ravel()), x.shape[1]).cast(pa.list_(pa.int64())) for x in (np.ascontiguousarray(keys), prints)),
             ],
-            names=["doc_id", "digest", "bands", "prints"],
+            names=["doc_id", "digest", "size", "bands", "prints"],
         )
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's shingles as sorted 64-bit values, the copies of a shingle told apart."""
+    """Each text's shingles as sorted 32-bit hashes, the copies of a shingle told apart."""
     for batch in slices(batches, "words"):
         text, shingle, count = shingles(batch.column("words").to_pylist())
         copy = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        values = np.repeat(shingle, count) | copy.astype(np.uint64) << np.uint64(_BITS)
+        values = (_mix(np.repeat(shingle, count) | copy.astype(np.uint64) << np.uint64(_BITS)) >> np.uint64(32)).astype(np.uint32)
         bounds = np.concatenate([[0], np.cumsum(np.bincount(text, count, batch.num_rows).astype(np.int64))])
         bags = [np.sort(values[a:b]).tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bags, pa.binary())], names=["id", "bag"])
@@ -153,7 +153,7 @@ def _linked(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa
     for batch in batches:
         keep = []
         for a, b in zip(batch.column("bag_u"), batch.column("bag_v"), strict=True):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (a, b))
+            x, y = (np.frombuffer(v.as_buffer(), np.uint32) for v in (a, b))
             merged = np.sort(np.concatenate([x, y]), kind="stable")
             common = int((merged[1:] == merged[:-1]).sum())
             keep.append(common >= similarity * (len(merged) - common) - 1e-9)
@@ -166,14 +166,16 @@ def word_sequence(text: Column) -> Column:
 
 
 def _alike(a: str, b: str, similarity: float) -> Column:
-    """Whether the prints allow ``similarity``, with three standard errors to spare."""
+    """Whether sizes and prints allow ``similarity``, the prints with three standard errors to spare."""
+    sizes = F.col(f"{a}.size"), F.col(f"{b}.size")
     differing = sum(
         (F.bit_count(F.col(f"{a}.prints")[i].bitwiseXOR(F.col(f"{b}.prints")[i])) for i in range(COMPONENTS * _PRINT_BITS // 64)),
         F.lit(0),
     )
     apart = 1 - similarity
     error = (((1 + 1 / _PRINT_BITS) * apart - apart**2) / COMPONENTS) ** 0.5
-    return differing <= COMPONENTS * _PRINT_BITS / 2 * (apart + 3 * error)
+    near = differing <= COMPONENTS * _PRINT_BITS / 2 * (apart + 3 * error)
+    return (F.least(*sizes) >= similarity * F.greatest(*sizes) - 1e-6) & near
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -193,15 +195,15 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     told = F.sha2(F.when(F.col("words") == "", F.concat(F.lit(" "), "text")).otherwise(F.col("words")), 256)
     signed = write_and_reload(
         texts.where("doc_id is not null").select("doc_id", told.alias("digest"), "words")
-        .mapInArrow(_signatures, "doc_id long, digest string, bands array<long>, prints array<long>"),
+        .mapInArrow(_signatures, "doc_id long, digest string, size long, bands array<long>, prints array<long>"),
         spark, "signatures",
     )
     # Texts with the same words are one node, named by its smallest doc_id.
     nodes = signed.groupBy("digest").agg(F.min("doc_id").alias("id"))
-    distinct = signed.join(nodes, [signed["digest"] == nodes["digest"], signed["doc_id"] == nodes["id"]]).select("id", "bands", "prints").dropDuplicates(["id"])
+    distinct = signed.join(nodes, [signed["digest"] == nodes["digest"], signed["doc_id"] == nodes["id"]]).select("id", "bands", "prints", "size").dropDuplicates(["id"])
     rows = distinct.select("id", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").count().where("count > 1").select("bucket")
-    crowded = write_and_reload(rows.join(shared, "bucket").join(distinct.select("id", "prints"), "id"), spark, "buckets")
+    crowded = write_and_reload(rows.join(shared, "bucket").join(distinct.select("id", "prints", "size"), "id"), spark, "buckets")
     candidates = crowded.select(F.col("id").alias("doc_id")).distinct()
     bags = write_and_reload(
         texts.select("doc_id", "words").join(candidates, "doc_id", "left_semi").mapInArrow(_bags, "id long, bag binary"), spark, "bags"
@@ -217,7 +219,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     classes, links = members.withColumn("component", F.col("node")), None
     same_bucket = F.col("a.bucket") == F.col("b.bucket")
     for turn in range(PIVOT_TURNS + 1):
-        placed = crowded.join(classes, crowded["id"] == classes["node"]).select("bucket", "id", "prints", "component")
+        placed = crowded.join(classes, crowded["id"] == classes["node"]).select("bucket", "id", "prints", "size", "component")
         split = placed.groupBy("bucket").agg(
             F.min("component").alias("least"), F.max("component").alias("most"), F.min_by("id", F.xxhash64("id", "bucket", F.lit(turn))).alias("pivot")
         ).where("least < most").select("bucket", "pivot")
