@@ -201,7 +201,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     # Texts with the same words are one node, named by its smallest doc_id.
     nodes = signed.groupBy("digest").agg(F.min("doc_id").alias("id"))
     distinct = signed.join(nodes, [signed["digest"] == nodes["digest"], signed["doc_id"] == nodes["id"]]).select("id", "bands", "prints", "size").dropDuplicates(["id"])
-    rows = distinct.select("id", F.explode("bands").alias("bucket"))
+    rows = distinct.where("size > 0").select("id", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").count().where("count > 1").select("bucket")
     crowded = write_and_reload(rows.join(shared, "bucket").join(distinct.select("id", "prints", "size"), "id"), spark, "buckets")
     candidates = crowded.select(F.col("id").alias("doc_id")).distinct()
