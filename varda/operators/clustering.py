@@ -45,6 +45,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """(node, component) where component is the smallest node id of its component.
 
     ``nodes`` has column ``node``; ``edges`` has columns ``u``, ``v`` (undirected).
+    Raises if ``max_rounds`` are not enough.
     """
     e = checkpointed(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct())
     sig = _signature(e)
@@ -54,6 +55,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         if new_sig == sig:
             break
         sig = new_sig
+    else:
+        raise RuntimeError(f"components have not converged after {max_rounds} rounds")
     # After convergence every edge points from a node to its component's minimum.
     parent = e.groupBy("u").agg(F.min("v").alias("root"))
     out = nodes.join(parent, nodes["node"] == parent["u"], "left")

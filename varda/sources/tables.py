@@ -1,8 +1,8 @@
-"""Reading the raw tables with explicit schemas.
+"""Reading the raw tables as they are stored.
 
-Every job names the table it reads; the schema below is applied on read so a drifted
-file fails loudly instead of silently changing types.  Parquet column pruning and
-filter pushdown still apply, since only the columns a job selects are scanned.
+Jobs see the names and types in the files, so a table without a column that a job needs
+fails in that job instead of yielding nulls.  The schemas below are the expected ones, for
+streams, which can't look at files that have yet to arrive.
 """
 
 from __future__ import annotations
@@ -94,13 +94,12 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def table_exists(tables_dir: str, name: str) -> bool:
-    return os.path.exists(table_path(tables_dir, name))
+def table_exists(spark: SparkSession, tables_dir: str, name: str) -> bool:
+    """Whether the table is there, on any file system that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one raw table; known tables get their explicit schema."""
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(tables_dir, name))
+    """One raw table with its stored columns."""
+    return spark.read.parquet(table_path(tables_dir, name))
