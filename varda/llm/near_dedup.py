@@ -7,8 +7,10 @@ signature component agrees between two texts with a probability equal to their s
 Bands of components give candidates, and the shingles themselves decide.
 
 Buckets may hold a large part of the corpus.  So every member is first compared with one
-random member of its bucket, twice, which joins most of a large group.  Then only members
-that are still in different classes are compared with each other.
+member of its bucket, twice: with the one that shares most buckets with others, near the
+middle of its group, and with a random one.  That joins most of a large group.  Then only
+members that are still in different classes are compared with each other, and of these only
+the ones that can be alike, since a shingle that no other text has is in no overlap.
 """
 
 from __future__ import annotations
@@ -148,6 +150,15 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bags, pa.binary())], names=["id", "bag"])
 
 
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of a batch have each shingle, and one of them."""
+    for batch in batches:
+        bags = [np.frombuffer(bag.as_buffer(), np.int32) for bag in batch.column("bag")]
+        owner = np.repeat(batch.column("id").to_numpy(), [len(bag) for bag in bags])
+        shingle, first, texts = np.unique(np.concatenate([np.zeros(0, np.int32), *bags]), return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(shingle), pa.array(texts), pa.array(owner[first])], names=["shingle", "texts", "id"])
+
+
 def _linked(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     """The pairs whose multisets overlap enough."""
     for batch in batches:
@@ -166,8 +177,12 @@ def word_sequence(text: Column) -> Column:
 
 
 def _alike(a: str, b: str, similarity: float) -> Column:
-    """Whether sizes and prints allow ``similarity``, the prints with three standard errors to spare."""
-    sizes = F.col(f"{a}.size"), F.col(f"{b}.size")
+    """Whether shingles and prints allow ``similarity``, the prints with three standard errors to spare.
+
+    Two texts have at most ``common`` shingles in common, the smaller count of those that others have too.
+    """
+    sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
+    common = F.least(f"{a}.common", f"{b}.common")
     differing = sum(
         (F.bit_count(F.col(f"{a}.prints")[i].bitwiseXOR(F.col(f"{b}.prints")[i])) for i in range(COMPONENTS * _PRINT_BITS // 64)),
         F.lit(0),
@@ -175,7 +190,7 @@ def _alike(a: str, b: str, similarity: float) -> Column:
     apart = 1 - similarity
     error = (((1 + 1 / _PRINT_BITS) * apart - apart**2) / COMPONENTS) ** 0.5
     near = differing <= COMPONENTS * _PRINT_BITS / 2 * (apart + 3 * error)
-    return (F.least(*sizes) >= similarity * F.greatest(*sizes) - 1e-6) & near
+    return (common >= similarity / (1 + similarity) * sizes - 1e-6) & near
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -202,8 +217,11 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     nodes = signed.groupBy("digest").agg(F.min("doc_id").alias("id"))
     distinct = signed.join(nodes, [signed["digest"] == nodes["digest"], signed["doc_id"] == nodes["id"]]).select("id", "bands", "prints", "size").dropDuplicates(["id"])
     rows = distinct.where("size > 0").select("id", F.explode("bands").alias("bucket"))
-    shared = rows.groupBy("bucket").count().where("count > 1").select("bucket")
-    crowded = write_and_reload(rows.join(shared, "bucket").join(distinct.select("id", "prints", "size"), "id"), spark, "buckets")
+    shared = rows.groupBy("bucket").agg(F.count("id").alias("members")).where("members > 1")
+    met = rows.join(shared, "bucket").groupBy("id").agg(F.collect_list("bucket").alias("buckets"), F.sum("members").alias("met"))
+    crowded = write_and_reload(
+        met.join(distinct.select("id", "prints", "size"), "id").select("id", "prints", "size", "met", F.explode("buckets").alias("bucket")), spark, "buckets"
+    )
     candidates = crowded.select(F.col("id").alias("doc_id")).distinct()
     bags = write_and_reload(
         texts.select("doc_id", "words").join(candidates, "doc_id", "left_semi").mapInArrow(_bags, "id long, bag binary"), spark, "bags"
@@ -219,16 +237,23 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     classes, links = members.withColumn("component", F.col("node")), None
     same_bucket = F.col("a.bucket") == F.col("b.bucket")
     for turn in range(PIVOT_TURNS + 1):
-        placed = crowded.join(classes, crowded["id"] == classes["node"]).select("bucket", "id", "prints", "size", "component")
+        placed = crowded.join(classes, crowded["id"] == classes["node"]).select("bucket", "id", "prints", "size", F.col("size").alias("common"), "met", "component")
+        order = F.struct("met", "id") if turn == 0 else F.xxhash64("id", "bucket", F.lit(turn))
         split = placed.groupBy("bucket").agg(
-            F.min("component").alias("least"), F.max("component").alias("most"), F.min_by("id", F.xxhash64("id", "bucket", F.lit(turn))).alias("pivot")
+            F.min("component").alias("least"), F.max("component").alias("most"), F.max_by("id", order).alias("pivot")
         ).where("least < most").select("bucket", "pivot")
         apart = checkpointed(placed.join(split, "bucket"))
         if turn < PIVOT_TURNS:
             others = apart.where("id = pivot")
             wanted = same_bucket & (F.col("a.component") != F.col("b.component")) & _alike("a", "b", similarity)
         else:
-            apart = others = apart.join(apart.groupBy("id").agg(F.collect_set("bucket").alias("buckets")), "id")
+            texts_apart = apart.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
+            tallies = bags.join(texts_apart, "id", "left_semi").select("id", "bag").mapInArrow(_tally, "shingle int, texts long, id long")
+            lone = tallies.groupBy("shingle").agg(F.sum("texts").alias("texts"), F.min("id").alias("id")).where("texts = 1").groupBy("id").agg(F.count("id").alias("lone"))
+            common = F.col("size") - F.coalesce("lone", F.lit(0))
+            apart = others = checkpointed(
+                apart.join(texts_apart.join(lone, "id", "left"), "id").withColumn("common", common).where(F.col("common") >= similarity * F.col("size") - 1e-6)
+            )
             once = F.col("a.bucket") == F.array_min(F.array_intersect("a.buckets", "b.buckets"))  # a pair may share several
             wanted = same_bucket & (F.col("a.component") < F.col("b.component")) & _alike("a", "b", similarity) & once
         found = linked(apart.alias("a").join(others.alias("b"), wanted))
