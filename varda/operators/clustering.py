@@ -23,8 +23,7 @@ from varda.session import checkpointed, ship_package
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    out = both.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return out.distinct()
+    return both.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -36,9 +35,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return to_m.unionByName(self_m).distinct()
 
 
-def _signature(edges: DataFrame) -> tuple[int, int]:
-    row = edges.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("h")).collect()[0]
-    return row["n"], row["h"]
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node that points to a smaller one has one edge in all, so each component is a star."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("up")), F.struct(F.col("v").alias("node"), F.lit(0).alias("up")))).alias("end"))
+    degrees = ends.groupBy("end.node").agg(F.sum("end.up").alias("up"), F.count(F.lit(1)).alias("edges"))
+    return degrees.where("up > 0 and edges > 1").agg(F.count(F.lit(1))).first()[0] == 0
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -47,17 +48,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ``nodes`` has column ``node``; ``edges`` has columns ``u``, ``v`` (undirected).
     Raises if ``max_rounds`` are not enough.
     """
-    e = checkpointed(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct())
-    sig = _signature(e)
-    for _ in range(max_rounds):
+    e = checkpointed(edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where(F.col("u") != F.col("v")).distinct())
+    rounds = 0
+    while not _all_stars(e):
+        if rounds == max_rounds:
+            raise RuntimeError(f"components have not converged after {max_rounds} rounds")
         e = checkpointed(_small_star(_large_star(e)))
-        new_sig = _signature(e)
-        if new_sig == sig:
-            break
-        sig = new_sig
-    else:
-        raise RuntimeError(f"components have not converged after {max_rounds} rounds")
-    # After convergence every edge points from a node to its component's minimum.
+        rounds += 1
+    # Now every edge points from a node to its component's minimum.
     parent = e.groupBy("u").agg(F.min("v").alias("root"))
     out = nodes.join(parent, nodes["node"] == parent["u"], "left")
     return out.select("node", F.least(F.coalesce("root", "node"), F.col("node")).alias("component"))
