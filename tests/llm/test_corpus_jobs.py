@@ -144,6 +144,25 @@ def test_near_duplicates(docs, empty):
     assert found == {**{i: i for i in range(15)}, 1: 0, 2: 0, 3: 0, 6: 5, 10: 9}
 
 
+def test_a_large_group_of_near_copies_equals_brute_force(spark):
+    """Copies of one text with 1 to 12 of 150 words replaced: some within 0.8 of each other, some of none."""
+    rng, base, texts = random.Random(5), words(150, 50).split(), []
+    for i in range(150):
+        changed = list(base)
+        for place in rng.sample(range(150), 1 + i % 12):
+            changed[place] = f"new{i}x{place}"
+        texts.append(" ".join(changed))
+    bags = [collections.Counter(tuple(w[i : i + 5]) for i in range(len(w) - 4)) for w in map(str.split, texts)]
+    parent = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total():
+            low, high = sorted((parent[a], parent[b]))
+            parent = [low if x == high else x for x in parent]
+    found = rows(near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert 1 < len(set(parent)) < len(texts)
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(parent))
+
+
 def test_apportionment_gives_the_highest_quotients():
     rng = np.random.default_rng(0)
     for _ in range(100):

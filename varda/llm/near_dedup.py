@@ -7,10 +7,10 @@ signature component agrees between two texts with a probability equal to their s
 Bands of components give candidates, and the shingles themselves decide.
 
 Buckets may hold a large part of the corpus.  So every member is first compared with one
-member of its bucket, twice: with the one that shares most buckets with others, near the
-middle of its group, and with a random one.  That joins most of a large group.  Then only
-members that are still in different classes are compared with each other, and of these only
-the ones that can be alike, since a shingle that no other text has is in no overlap.
+pivot of its bucket: the text that shares most buckets with others, near the middle of its
+group.  That joins most of a large group.  Then only members that are still in different
+classes are compared with each other, and of these only the ones that can be alike, since a
+shingle that no other text has is in no overlap.
 """
 
 from __future__ import annotations
@@ -32,7 +32,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 32, 7
 COMPONENTS = BANDS * BAND_ROWS
-PIVOT_TURNS = 2
 _BITS = 44  # of a shingle's hash; the rest of a 64-bit key tells the document or the copy
 _PRINT_BITS = 8  # of each component, to estimate similarity with
 
@@ -224,8 +223,8 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     )
     candidates = crowded.select(F.col("id").alias("doc_id")).distinct()
     bags = write_and_reload(
-        texts.select("doc_id", "words").join(candidates, "doc_id", "left_semi").mapInArrow(_bags, "id long, bag binary"), spark, "bags"
-    ).dropDuplicates(["id"])
+        texts.select("doc_id", "words").join(candidates, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_bags, "id long, bag binary"), spark, "bags"
+    )
 
     def linked(pairs: DataFrame) -> DataFrame:
         ends = [F.least("a.id", "b.id").alias("u"), F.greatest("a.id", "b.id").alias("v")]
@@ -233,32 +232,29 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
         both = pairs.select(ends).distinct().join(sides[0], "u").join(sides[1], "v").select("u", "v", "bag_u", "bag_v")
         return checkpointed(both.mapInArrow(lambda b: _linked(b, similarity), "u long, v long"))
 
-    members = candidates.select(F.col("doc_id").alias("node"))
-    classes, links = members.withColumn("component", F.col("node")), None
-    same_bucket = F.col("a.bucket") == F.col("b.bucket")
-    for turn in range(PIVOT_TURNS + 1):
+    def apart(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The members of buckets that hold several classes, and these buckets' pivots."""
         placed = crowded.join(classes, crowded["id"] == classes["node"]).select("bucket", "id", "prints", "size", F.col("size").alias("common"), "met", "component")
-        order = F.struct("met", "id") if turn == 0 else F.xxhash64("id", "bucket", F.lit(turn))
         split = placed.groupBy("bucket").agg(
-            F.min("component").alias("least"), F.max("component").alias("most"), F.max_by("id", order).alias("pivot")
+            F.min("component").alias("least"), F.max("component").alias("most"), F.max_by("id", F.struct("met", "id")).alias("pivot")
         ).where("least < most").select("bucket", "pivot")
-        apart = checkpointed(placed.join(split, "bucket"))
-        if turn < PIVOT_TURNS:
-            others = apart.where("id = pivot")
-            wanted = same_bucket & (F.col("a.component") != F.col("b.component")) & _alike("a", "b", similarity)
-        else:
-            texts_apart = apart.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
-            tallies = bags.join(texts_apart, "id", "left_semi").select("id", "bag").mapInArrow(_tally, "shingle int, texts long, id long")
-            lone = tallies.groupBy("shingle").agg(F.sum("texts").alias("texts"), F.min("id").alias("id")).where("texts = 1").groupBy("id").agg(F.count("id").alias("lone"))
-            common = F.col("size") - F.coalesce("lone", F.lit(0))
-            apart = others = checkpointed(
-                apart.join(texts_apart.join(lone, "id", "left"), "id").withColumn("common", common).where(F.col("common") >= similarity * F.col("size") - 1e-6)
-            )
-            once = F.col("a.bucket") == F.array_min(F.array_intersect("a.buckets", "b.buckets"))  # a pair may share several
-            wanted = same_bucket & (F.col("a.component") < F.col("b.component")) & _alike("a", "b", similarity) & once
-        found = linked(apart.alias("a").join(others.alias("b"), wanted))
-        links = found if links is None else links.unionByName(found)
-        classes = checkpointed(connected_components(members, links))
+        several = checkpointed(placed.join(split, "bucket"))
+        return several, several.where("id = pivot")
+
+    same_bucket = F.col("a.bucket") == F.col("b.bucket")
+    members = candidates.select(F.col("doc_id").alias("node"))
+    every, pivots = apart(members.withColumn("component", F.col("node")))
+    links = linked(every.alias("a").join(pivots.alias("b"), same_bucket & (F.col("a.id") != F.col("b.id")) & _alike("a", "b", similarity)))
+    rest, _ = apart(checkpointed(connected_components(members, links)))
+
+    ids = rest.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
+    tallies = bags.join(ids, "id", "left_semi").select("id", "bag").mapInArrow(_tally, "shingle int, texts long, id long")
+    lone = tallies.groupBy("shingle").agg(F.sum("texts").alias("texts"), F.min("id").alias("id")).where("texts = 1").groupBy("id").agg(F.count("id").alias("lone"))
+    common = F.col("size") - F.coalesce("lone", F.lit(0))
+    rest = checkpointed(rest.join(ids.join(lone, "id", "left"), "id").withColumn("common", common).where(common >= similarity * F.col("size") - 1e-6))
+    once = F.col("a.bucket") == F.array_min(F.array_intersect("a.buckets", "b.buckets"))  # a pair may share several
+    across = same_bucket & (F.col("a.component") < F.col("b.component")) & _alike("a", "b", similarity) & once
+    classes = checkpointed(connected_components(members, links.unionByName(linked(rest.alias("a").join(rest.alias("b"), across)))))
     named = nodes.join(classes, nodes["id"] == classes["node"], "left").select("digest", F.coalesce("component", "id").alias("class_id"))
     placed = signed.select("doc_id", "digest").join(named, "digest").select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))
     alone = documents.where("doc_id is null").select(*(F.lit(None).cast("bigint").alias(c) for c in ("doc_id", "class_id")), F.lit(True).alias("kept"))
