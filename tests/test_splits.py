@@ -27,6 +27,15 @@ def test_stratified_split_keeps_shares(spark):
     assert abs(counts[("pos", "test")] - 0.2 * 250) <= 1
 
 
+def test_split_keeps_rows_without_label_in_any_number_of_ranges(spark, monkeypatch):
+    df = spark.range(0, 300).select(F.col("id").alias("rid"), F.when(F.col("id") % 3 > 0, "pos").alias("label"))
+    one = {r["rid"]: r["split"] for r in S.stratified_split(df, "rid", "label").collect()}
+    monkeypatch.setattr(S, "ROWS_PER_SORT", 20)
+    many = {r["rid"]: r["split"] for r in S.stratified_split(df, "rid", "label").collect()}
+    assert one == many and len(one) == 300
+    assert sum(split == "test" for rid, split in one.items() if rid % 3 == 0) == 20
+
+
 def test_folds_cover_each_row_once_per_repeat(spark):
     df = spark.range(0, 103).withColumnRenamed("id", "rid")
     folds = S.assign_folds(df, "rid", 5, 5, 42)
