@@ -117,3 +117,23 @@ def test_series_coverage_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row["span_hours"] == 6 and row["longest_outage_hours"] == 3 and row["outages"] == 1
+
+
+def test_forecasts_come_from_a_saved_model_folder(spark, tables_dir, monkeypatch):
+    params, folder = weather.train_models(spark, tables_dir)
+    monkeypatch.setattr(weather, "train_models", None)  # serving must not train
+    served = weather.predict_at(spark, tables_dir, folder).toPandas()
+    known = {r["station_id"] for r in params.select("station_id").distinct().collect()}
+    answered = served[served["status"] == "ok"]
+    assert len(answered) and set(answered["station_id"]) <= known
+    assert answered["predicted_temperature"].notna().all()
+    assert served.loc[served["status"] != "ok", "predicted_temperature"].isna().all()
+
+
+def test_least_squares_leaves_the_intercept_free():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(60, len(FEATURES)))
+    x[:, 1] = 1 - x[:, 0]  # dependent features: many exact solutions
+    table = pd.DataFrame(x, columns=FEATURES).assign(station_id=1, ts=range(60), is_train=[i < 45 for i in range(60)])
+    table[weather.TARGET] = 100 + 2 * table[FEATURES[0]]
+    assert weather._lstsq_backtest(table)["mae"][0] == pytest.approx(0, abs=1e-9)

@@ -150,10 +150,11 @@ def _lstsq_backtest(pdf):
     n_test = len(test)
     mae = rmse = None
     if n_test and len(train):
-        x = np.column_stack([np.ones(len(train)), train[FEATURES].to_numpy(dtype="float64")])
-        beta, *_ = np.linalg.lstsq(x, train[TARGET].to_numpy(dtype="float64"), rcond=None)
-        xt = np.column_stack([np.ones(n_test), test[FEATURES].to_numpy(dtype="float64")])
-        err = test[TARGET].to_numpy(dtype="float64") - xt @ beta
+        x, y = train[FEATURES].to_numpy(dtype="float64"), train[TARGET].to_numpy(dtype="float64")
+        # Centred, so that the minimum norm concerns the features and leaves the intercept free.
+        beta, *_ = np.linalg.lstsq(x - x.mean(axis=0), y - y.mean(), rcond=None)
+        xt = test[FEATURES].to_numpy(dtype="float64")
+        err = test[TARGET].to_numpy(dtype="float64") - y.mean() - (xt - x.mean(axis=0)) @ beta
         mae = float(np.mean(np.abs(err)))
         rmse = float(np.sqrt(np.mean(err * err)))
     return pd.DataFrame(
@@ -290,13 +291,15 @@ def predict_with_store(requests: DataFrame, params: DataFrame, features: list[st
     )
 
 
-def predict_at(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Serve forecast requests with the saved per-station models (2 decimals) or a refusal status."""
+def predict_at(spark: SparkSession, tables_dir: str, models: str | None = None) -> DataFrame:
+    """Serve forecast requests with saved per-station models (2 decimals) or a refusal status.
+
+    ``models`` is a folder that ``train_models`` wrote; without one, models are trained and saved first.
+    """
     ship_package(spark)
     from varda.sources.model_store import load_table_model
 
-    _, path = train_models(spark, tables_dir)
-    params, features = load_table_model(spark, path)
+    params, features = load_table_model(spark, models or train_models(spark, tables_dir)[1])
     reqs = request_features(spark, tables_dir)
     stations = params.select("station_id").distinct()
     has_model = reqs.join(stations.withColumn("_m", F.lit(True)), "station_id", "left")
