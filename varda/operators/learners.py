@@ -56,7 +56,7 @@ def linear_svc(train: DataFrame, n_classes: int, c: float = 1.0, features: str =
     return _binary_or_ovr(clf, train, n_classes)
 
 
-def decision_tree(train: DataFrame, max_depth: int = 20):
+def decision_tree(train: DataFrame, max_depth: int = 30):
     return DecisionTreeClassifier(labelCol="label", impurity="gini", maxDepth=max_depth, maxBins=64, seed=SEED,
                                   maxMemoryInMB=512).fit(train)
 
