@@ -4,8 +4,8 @@ Each micro-batch is applied with ``foreachBatch`` to the snapshot left by the
 previous batch, and the result is written as a new snapshot named by the batch id.
 A retried batch rewrites the same snapshot from the same predecessor, so nothing
 is counted twice, and the query's checkpoint lets a restarted stream continue from
-the last committed batch.  Retried deliveries of a round are removed by a
-watermarked de-duplication before the batch function sees them.
+the last committed batch.  The ids of applied rounds are kept in a table beside the
+snapshots, so a round counts once and at any age, however late it or its copies arrive.
 
 Within a batch, rounds are taken in (received_at, round_id) order: learned rounds
 merge into their entity (creating it with counter 0), and a confirmed round adds
@@ -24,6 +24,7 @@ from varda.functions.text import fold_text
 from varda.operators import catalog as cat
 
 SNAPSHOT_PREFIX = "batch="
+APPLIED = "applied_rounds"
 
 
 def _snapshot_ids(spark: SparkSession, root: str) -> list[int]:
@@ -63,21 +64,33 @@ def apply_batch(previous: DataFrame, rounds: DataFrame) -> DataFrame:
     return cat.add_confirmations(taught, counts)
 
 
-def catalog_stream(spark: SparkSession, rounds: DataFrame, start: DataFrame, root: str, checkpoint: str,
-                   watermark: str = "30 days"):
+def _first_deliveries(batch: DataFrame, applied: DataFrame) -> DataFrame:
+    """The earliest delivery of each round of ``batch`` that is not among the ``applied`` ids."""
+    rest = [c for c in batch.columns if c not in ("round_id", "received_at")]
+    first = batch.groupBy("round_id").agg(F.min(F.struct("received_at", *rest)).alias("r")).select("round_id", "r.*")
+    # Only the ids that the batch repeats are kept of the long table, before the anti-join.
+    repeated = applied.join(batch.select("round_id"), "round_id", "left_semi")
+    return first.join(repeated, "round_id", "left_anti")
+
+
+def catalog_stream(spark: SparkSession, rounds: DataFrame, start: DataFrame, root: str, checkpoint: str):
     """Starts the stream; snapshots go to ``root``/batch=<id>, the starting catalog to batch=-1."""
+    ids = os.path.join(root, APPLIED)
     if not _snapshot_ids(spark, root):
+        rounds_seen = spark.createDataFrame([], rounds.select("round_id").schema)
+        rounds_seen.write.mode("overwrite").parquet(snapshot_path(ids, -1))
         start.write.mode("overwrite").parquet(snapshot_path(root, -1))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         committed = [i for i in _snapshot_ids(spark, root) if i < batch_id]
         previous = spark.read.parquet(snapshot_path(root, committed[-1]))
-        out = apply_batch(previous, batch.drop("_wm"))
+        applied = spark.read.parquet(ids).where(F.col("batch") < batch_id).select("round_id")
+        _first_deliveries(batch, applied).write.mode("overwrite").parquet(snapshot_path(ids, batch_id))
+        out = apply_batch(previous, spark.read.parquet(snapshot_path(ids, batch_id)))
         out.write.mode("overwrite").parquet(snapshot_path(root, batch_id))
 
-    distinct = rounds.withWatermark("received_at", watermark).dropDuplicates(["round_id", "received_at"])
     return (
-        distinct.writeStream.foreachBatch(each)
+        rounds.writeStream.foreachBatch(each)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -6,8 +6,9 @@ and ``applyInPandasWithState`` keeps, per conversation, the dialogue state, the
 largest turn applied and the turn numbers already seen.  Deliveries are applied
 in order of (received_at, turn); a delivery whose turn is not beyond the largest
 applied turn is stale.  Each (conversation, turn) is reported once, at its first
-delivery.  Conversations idle for ``idle`` (event time) are expired, which keeps
-the state store bounded; the checkpoint makes a restarted query resume exactly.
+delivery, however late it comes.  Conversations that get no delivery for ``idle_ms`` of
+running time are forgotten, which keeps the state store bounded; the checkpoint makes a
+restarted query resume exactly.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from varda.operators import routing as R
 from varda.session import ship_package
 
 OUTPUT_SCHEMA = "conv_id long, turn int, received_at timestamp, stale boolean, state string, tier string, intent string"
-STATE_SCHEMA = "state string, max_turn int, seen string, last_seen timestamp"
+STATE_SCHEMA = "state string, max_turn int, seen string"
 
 
 def _advance(idle_ms: int):
@@ -33,10 +34,10 @@ def _advance(idle_ms: int):
             group_state.remove()
             return
         if group_state.exists:
-            state, max_turn, seen_text, last_seen = group_state.get
+            state, max_turn, seen_text = group_state.get
             seen = set(json.loads(seen_text))
         else:
-            state, max_turn, seen, last_seen = "opening", 0, set(), None
+            state, max_turn, seen = "opening", 0, set()
         frames = [b for b in batches]
         rows = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
         out = []
@@ -60,25 +61,21 @@ def _advance(idle_ms: int):
                     tier, intent = r.followup_tier, r.followup_intent
                 out.append((conv_id, turn, r.received_at, False, state, tier, intent))
                 state = "closed" if tier == "exit" else ("opening" if tier == "unknown" else "followup")
-            last_seen = rows["received_at"].max()
-        group_state.update((state, int(max_turn), json.dumps(sorted(seen)), last_seen))
-        if last_seen is not None:
-            group_state.setTimeoutTimestamp(int(pd.Timestamp(last_seen).value // 1_000_000) + idle_ms)
+        group_state.update((state, int(max_turn), json.dumps(sorted(seen))))
+        group_state.setTimeoutDuration(idle_ms)
         if out:
             yield pd.DataFrame(out, columns=["conv_id", "turn", "received_at", "stale", "state", "tier", "intent"])
 
     return step
 
 
-def dialogue_stream(turns: DataFrame, rules: list[R.Rule], idle: str = "30 days", idle_ms: int = 30 * 86_400_000) -> DataFrame:
+def dialogue_stream(turns: DataFrame, rules: list[R.Rule], idle_ms: int = 30 * 86_400_000) -> DataFrame:
     """Streaming frame of routed turns: one row per (conv_id, turn) at its first delivery."""
     ship_package(turns.sparkSession)
     msgs = turns.select("conv_id", "turn", "received_at", R.fold_text(F.col("text"), null_as_empty=True).alias("folded"))
     routed = R.with_tier_readings(msgs, rules).drop("folded", "answered", "exits")
-    return (
-        routed.withWatermark("received_at", idle)
-        .groupBy("conv_id")
-        .applyInPandasWithState(_advance(idle_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    return routed.groupBy("conv_id").applyInPandasWithState(
+        _advance(idle_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout
     )
 
 
@@ -87,15 +84,23 @@ def run_dialogue_stream(spark: SparkSession, turns: DataFrame, rules: list[R.Rul
     """Runs the stream into a Parquet sink until the source is drained (or ``max_batches``
     micro-batches ran), stops it and returns the sink's rows.  Calling it again with
     the same checkpoint resumes where the previous run stopped."""
-    query = (
-        dialogue_stream(turns, rules)
-        .writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+    # Idle timeouts ask for one more batch after every batch; without new data there must be
+    # none, or a drained run never ends.  The query copies the setting when it starts.
+    empty_batches = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(empty_batches)
+    spark.conf.set(empty_batches, "false")
+    try:
+        query = (
+            dialogue_stream(turns, rules)
+            .writeStream.format("parquet")
+            .option("path", sink)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set(empty_batches, before)
     if max_batches is None:
         query.awaitTermination()
     else:
