@@ -14,6 +14,14 @@ def test_exact_quantiles_match_numpy_with_hot_value(spark):
     assert got["n"] == len(values)
 
 
+def test_exact_quantiles_with_one_value_in_nearly_all_rows(spark):
+    values = np.concatenate([np.zeros(1900), np.linspace(-1, 1, 100)])
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    probs = [0.0, 0.02, 0.5, 0.97, 0.98, 1.0]
+    got = prof.exact_quantiles(df, ["v"], probs).collect()[0]
+    assert [got[f"q{i}"] for i in range(len(probs))] == pytest.approx(list(np.quantile(values, probs)))
+
+
 def test_correlations_symmetric_and_null_for_constant(spark):
     df = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 4.1, 5.0), (3.0, 5.9, 5.0), (None, 1.0, 5.0)], "a double, b double, c double")
     r = {(x["column_a"], x["column_b"]): x["r"] for x in prof.correlation_long(df, ["a", "b", "c"], "column_a", "column_b").collect()}

@@ -2,9 +2,8 @@
 
 Statistics are computed in one pass where possible (a single ``agg`` over all
 columns).  Exact quantiles avoid the ``percentile`` aggregate, which buffers a
-whole column in one task: values are bucketed by approximate boundaries, only the
-buckets holding the wanted order statistics are sorted, and each of those sorts
-is skipped when its bucket holds a single repeated value.
+whole column in one task: values are bucketed by approximate boundaries, and only the
+buckets holding the wanted order statistics are sorted, as distinct values with counts.
 """
 
 from __future__ import annotations
@@ -39,8 +38,9 @@ def exact_quantiles(
     Returns ``name_col`` and ``q0``, ``q1``... in the order of ``probs``; NULL values
     are ignored and a column without values gives no row.  Values are bucketed by
     approximate per-column boundaries (MLlib ``Bucketizer``, a binary search per
-    value), bucket sizes are counted, and only the buckets holding the wanted order
-    statistics are sorted; a bucket holding one repeated value is not sorted at all.
+    value), bucket sizes are counted, and of the buckets holding the wanted order
+    statistics the distinct values are sorted with their counts, so a value that fills
+    much of a column is one row there.
     """
     from pyspark.ml.feature import Bucketizer
 
@@ -54,7 +54,6 @@ def exact_quantiles(
     pairs = F.array(*[F.struct(F.lit(c).alias("g"), F.col(c).alias("v"), F.col(b).cast("int").alias("b"))
                       for c, b in zip(cols, bucket_cols)])
     long_b = bucketed.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("v").isNotNull() & ~F.isnan("v"))
-    long_b = long_b.cache()
     stats = long_b.groupBy("g", "b").agg(F.count(F.lit(1)).alias("cnt"), F.min("v").alias("vmin"), F.max("v").alias("vmax"))
     before = Window.partitionBy("g").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     total = Window.partitionBy("g")
@@ -72,11 +71,10 @@ def exact_quantiles(
     const = targets.where(F.col("vmin") == F.col("vmax")).select("g", "i", "side", "pos", F.col("vmin").alias("val"))
     varied = targets.where(F.col("vmin") != F.col("vmax"))
     need = varied.select("g", "b").distinct()
-    ranked = long_b.join(F.broadcast(need), ["g", "b"], "left_semi").withColumn(
-        "lr", F.row_number().over(Window.partitionBy("g", "b").orderBy("v")) - 1
-    )
+    counted = long_b.join(F.broadcast(need), ["g", "b"], "left_semi").groupBy("g", "b", "v").agg(F.count(F.lit(1)).alias("c"))
+    ranked = counted.withColumn("upto", F.sum("c").over(Window.partitionBy("g", "b").orderBy("v")))
     picked = ranked.join(F.broadcast(varied.select("g", "b", "start", "i", "r", "side", "pos")), ["g", "b"]).where(
-        F.col("lr") + F.col("start") == F.col("r")
+        (F.col("r") - F.col("start") < F.col("upto")) & (F.col("r") - F.col("start") >= F.col("upto") - F.col("c"))
     )
     both = const.unionByName(picked.select("g", "i", "side", "pos", F.col("v").alias("val")))
     pivot = both.groupBy("g", "i").agg(
