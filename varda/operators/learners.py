@@ -18,6 +18,7 @@ returns a frame with ``prediction`` (double).
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass, field
 
@@ -38,6 +39,7 @@ from pyspark.sql import functions as F
 from varda.session import ship_package
 
 SEED = 42
+logger = logging.getLogger(__name__)
 
 
 # --- MLlib wrappers ------------------------------------------------------------------
@@ -417,6 +419,8 @@ def train_groups_by_averaging(data: DataFrame, kind: str, init: dict[str, np.nda
                 since[g] += 1
                 if since[g] >= patience:
                     active.discard(g)
+    if active:
+        logger.warning("%d of %d models were still improving after %d rounds", len(active), len(keys), rounds)
     if val is not None:
         return {g: best[g][1] for g in keys}
     return {g: state[g]["p"] for g in keys}
