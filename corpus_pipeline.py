@@ -7,47 +7,60 @@ and all rows that the stage before it kept; ``tables_dir`` holds the labels to l
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varda.llm.exact_dedup import exact_duplicates
+from varda.llm.exact_dedup import exact_duplicates, normalised
 from varda.llm.mixing import mix_sources
 from varda.llm.near_dedup import near_duplicates
 from varda.llm.packing import pack_documents
-from varda.llm.quality import score_quality, train_quality_model
+from varda.llm.quality import quality_column, train_quality_model
 from varda.llm.tokens import default_tokenizer
 from varda.session import write_and_reload
 from varda.sources.tables import read_table
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``kept``."""
-    ids = kept.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for every row, stored so that each read finds the same numbers."""
+    return write_and_reload(docs.withColumn("_row", F.monotonically_increasing_id()), spark, "rows")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with a quality score of at least 0.3."""
     model = train_quality_model(docs, read_table(spark, tables_dir, "labels"))
-    return _only(docs, score_quality(docs, model).where("score >= 0.3"))
+    return docs.where(quality_column(spark, F.col("text"), model) >= 0.3)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each text."""
-    return _only(docs, exact_duplicates(docs).where("kept"))
+    """One document of each text, also where several rows share a doc_id or have none."""
+
+    def keys(digest: Column) -> list[Column]:
+        doc_id = F.col("doc_id").cast("bigint")
+        return [F.coalesce(doc_id, F.lit(0)).alias("_id"), doc_id.isNull().alias("_unnamed"), digest.alias("_digest")]
+
+    names = ["_id", "_unnamed", "_digest"]
+    kept = exact_duplicates(docs).where("kept").select(keys(F.col("text_sha256")))
+    told = docs.select("*", *keys(F.sha2(normalised(F.col("text")), 256)))
+    return told.join(kept, names, "left_semi").dropDuplicates(names).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each class of near duplicates."""
-    return _only(docs, near_duplicates(docs).where("kept"))
+    """One document of each class of near duplicates, the one with the smallest doc_id."""
+    rows = _numbered(spark, docs)
+    classes = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "class_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"]
+    kept = classes.join(rows.select("_row", "doc_id"), "_row").groupBy("class_id").agg(first.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix takes them; one that it takes in part has its first words."""
-    taken = mix_sources(docs).select(F.col("doc_id").alias("mixed_id"), "copies", "words", "size")
+    rows = _numbered(spark, docs)
+    drawn = rows.select(F.col("_row").alias("doc_id"), "text", "source", F.xxhash64("doc_id", "text").alias("draw"))
+    taken = mix_sources(drawn, draw="draw").select(F.col("doc_id").alias("_row"), "copies", "words", "size")
     rest = F.when(F.col("words") > 0, F.array("words")).otherwise(F.array().cast("array<bigint>"))
     parts = F.concat(F.expr("array_repeat(size, int(copies))"), rest)
-    placed = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("mixed_id"))).withColumn("part", F.explode(parts))
+    placed = rows.join(taken, "_row").withColumn("part", F.explode(parts))
     begun = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)), 1, F.col("part").cast("int")), " ")
     text = F.when(F.col("part") == F.col("size"), F.col("text")).otherwise(begun)
     return placed.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)

@@ -67,7 +67,7 @@ def sainte_lague(weights: np.ndarray, seats: int, limits: np.ndarray) -> np.ndar
     return quotas
 
 
-def mix_sources(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), seed: int = 0, block_words: int = 2048) -> DataFrame:
+def mix_sources(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), seed: int = 0, block_words: int = 2048, draw: str = "doc_id") -> DataFrame:
     """How much of each document of ``documents`` (doc_id, text, source) a mix takes.
 
     Returns doc_id, size, source_size, target, taken, copies and words: ``copies`` whole
@@ -76,7 +76,8 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), seed
     corpus; a source repeats at most three times, and what it can't fill goes to the others.
     Blocks have ``block_words`` words, fewer where a hundredth of the smallest target is less.
     Texts without words are never taken; rows that repeat a doc_id are documents of their
-    own; an empty table gives no rows.  The same rows and seed give the same mix.
+    own; an empty table gives no rows.  The same rows and seed give the same mix: the whole
+    numbers in column ``draw``, hashed with the seed, spread and order the documents.
 
     One row for each source is gathered to set the targets.
     """
@@ -85,7 +86,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), seed
     sizes = write_and_reload(
         documents.select(
             F.col("doc_id").cast("bigint").alias("doc_id"), F.col("source").cast("string").alias("source"),
-            word_count(F.col("text")).alias("size"),
+            word_count(F.col("text")).alias("size"), F.col(draw).cast("bigint").alias("draw"),
         ),
         spark, "sizes",
     )
@@ -106,8 +107,8 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), seed
     )
     dealt = sizes.join(plan, sizes["source"].eqNullSafe(plan["source"])).select(
         "doc_id", "size", "source_size", "target", "blocks", "place",
-        F.xxhash64(F.lit(seed), "doc_id").alias("key"),
-        F.pmod(F.xxhash64("doc_id", F.lit(seed)), "shards").alias("shard"),
+        F.xxhash64(F.lit(seed), "draw").alias("key"),
+        F.pmod(F.xxhash64("draw", F.lit(seed)), "shards").alias("shard"),
     )
 
     def apportion(shards: pd.DataFrame) -> pd.DataFrame:

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varda.llm.features import STRUCTURE, held_out, split_words, structure, training_sample
@@ -147,6 +147,18 @@ def score_quality(documents: DataFrame, model: FactorisationMachine) -> DataFram
     return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(score, "doc_id long, score double")
 
 
+def quality_column(spark: SparkSession, text: Column, model: FactorisationMachine) -> Column:
+    """The score of ``text`` in every row, equal to that of ``score_quality``, for use beside other columns."""
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(model)
+
+    def score(texts: pa.Array) -> pa.Array:
+        parts = slices([pa.RecordBatch.from_arrays([texts], names=["text"])], "text", 8_000_000)
+        return pa.array(np.concatenate([np.zeros(0), *(shared.value.score(_features(p.column("text"))) for p in parts)]))
+
+    return F.arrow_udf(score, "double")(text.cast("string"))
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, by a model of the labelled ones; scores from 0.3 count as good."""
     documents = read_table(spark, tables_dir, "documents")
