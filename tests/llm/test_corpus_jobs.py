@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import itertools
+import math
 import random
 import re
 import zlib
@@ -138,6 +139,12 @@ def test_signatures_estimate_weighted_jaccard():
         assert abs((signed[a] == signed[b]).mean() - true) < 0.03
 
 
+def test_few_pairs_at_the_threshold_are_never_compared():
+    apart = (1 - near_dedup.SIMILARITY**near_dedup.BAND_ROWS) ** near_dedup.BANDS
+    misjudged = math.erfc(near_dedup.PRINT_ERRORS / 2**0.5) / 2
+    assert apart + misjudged < 0.0004
+
+
 def test_near_duplicates(docs, empty):
     assert rows(near_dedup.near_duplicates(empty)) == []
     found = {r.doc_id: r.class_id for r in rows(near_dedup.near_duplicates(docs))}

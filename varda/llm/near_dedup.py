@@ -30,10 +30,11 @@ from varda.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, BAND_ROWS = 32, 7
+BANDS, BAND_ROWS = 32, 6
 COMPONENTS = BANDS * BAND_ROWS
 _BITS = 44  # of a shingle's hash; the rest of a 64-bit key tells the document or the copy
 _PRINT_BITS = 8  # of each component, to estimate similarity with
+PRINT_ERRORS = 3.5  # standard errors that an estimate may lie too low
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -176,7 +177,7 @@ def word_sequence(text: Column) -> Column:
 
 
 def _alike(a: str, b: str, similarity: float) -> Column:
-    """Whether shingles and prints allow ``similarity``, the prints with three standard errors to spare.
+    """Whether shingles and prints allow ``similarity``, the prints with ``PRINT_ERRORS`` to spare.
 
     Two texts have at most ``common`` shingles in common, the smaller count of those that others have too.
     """
@@ -188,7 +189,7 @@ def _alike(a: str, b: str, similarity: float) -> Column:
     )
     apart = 1 - similarity
     error = (((1 + 1 / _PRINT_BITS) * apart - apart**2) / COMPONENTS) ** 0.5
-    near = differing <= COMPONENTS * _PRINT_BITS / 2 * (apart + 3 * error)
+    near = differing <= COMPONENTS * _PRINT_BITS / 2 * (apart + PRINT_ERRORS * error)
     return (common >= similarity / (1 + similarity) * sizes - 1e-6) & near
 
 
