@@ -54,16 +54,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them; one that it takes in part has its first words."""
+    """Whole documents as often as the mix takes them; each shard's share ends at the nearest document end."""
     rows = _numbered(spark, docs)
     drawn = rows.select(F.col("_row").alias("doc_id"), "text", "source", F.xxhash64("doc_id", "text").alias("draw"))
-    taken = mix_sources(drawn, draw="draw").select(F.col("doc_id").alias("_row"), "copies", "words", "size")
-    rest = F.when(F.col("words") > 0, F.array("words")).otherwise(F.array().cast("array<bigint>"))
-    parts = F.concat(F.expr("array_repeat(size, int(copies))"), rest)
-    placed = rows.join(taken, "_row").withColumn("part", F.explode(parts))
-    begun = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)), 1, F.col("part").cast("int")), " ")
-    text = F.when(F.col("part") == F.col("size"), F.col("text")).otherwise(begun)
-    return placed.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    times = F.col("copies") + F.when((F.col("words") > 0) & (2 * F.col("words") >= F.col("size")), 1).otherwise(0)
+    taken = mix_sources(drawn, draw="draw").select(F.col("doc_id").alias("_row"), times.cast("int").alias("_times")).where("_times > 0")
+    return rows.join(taken, "_row").withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -52,3 +52,9 @@ def test_mix_does_not_multiply_rows_that_share_an_id(spark):
     docs = table(spark, [(None if i % 3 else 5, words(50, i), f"s{i % 2}") for i in range(120)])
     mixed = corpus_pipeline.mix(spark, docs, "").collect()
     assert abs(sum(len(r.text.split()) for r in mixed) - 120 * 50) <= 0.05 * 120 * 50
+
+
+def test_mix_passes_on_whole_texts(spark):
+    docs = table(spark, [(i, words(40 + i, i).replace(" ", "\n", 3), f"s{i % 3}") for i in range(90)])
+    mixed = corpus_pipeline.mix(spark, docs, "").collect()
+    assert mixed and {tuple(r) for r in mixed} <= {tuple(r) for r in docs.collect()}
