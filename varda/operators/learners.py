@@ -39,6 +39,8 @@ from pyspark.sql import functions as F
 from varda.session import ship_package
 
 SEED = 42
+TASK_ROWS = 100_000  # rows that one task trains on in a round
+MERGE_STATES = 32  # task results that one task averages before they go to the driver
 logger = logging.getLogger(__name__)
 
 
@@ -258,58 +260,84 @@ def _unpack(blob: dict, shapes: dict) -> dict:
 
 
 def _local_adam(kind, spec, epochs, batch, seed):
-    """mapInPandas body: for every model key present in the partition, local Adam epochs
-    over that key's rows; yields one row of parameters per key."""
+    """mapInPandas body: local Adam epochs over each Arrow batch in turn, for every model key
+    in it; yields one row of parameters per key.  Only one batch is held at a time."""
 
     def run(batches):
-        import json
-
         import pandas as pd
         from pyspark import TaskContext
 
-        parts = [b for b in batches]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        if pdf.empty:
-            return
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx is not None else 0
         shapes = spec["shapes"]
-        rows = []
-        for g, sub in pdf.groupby("g", sort=True):
-            state = spec["state"].get(str(int(g)))
-            if state is None:
-                continue
-            x = np.vstack(sub["x"].to_numpy()).astype("float64")
-            y = sub["y"].to_numpy()
-            params, m_state, v_state = _unpack(state["p"], shapes), _unpack(state["m"], shapes), _unpack(state["v"], shapes)
-            t = state["t"]
-            rng = np.random.RandomState(seed + spec["round"] * 7919 + part * 104729 + int(g) % 100003)
-            losses = []
-            for _ in range(epochs):
-                order = rng.permutation(len(x))
-                for s0 in range(0, len(x), batch):
-                    idx = order[s0:s0 + batch]
-                    if kind == "mlp":
-                        yy = y[idx].astype(np.int64) if spec["task"] == "classify" else y[idx].astype("float64")
-                        loss, grads = _mlp_grads(params, x[idx], yy, spec["n_layers"], spec["task"], spec["alpha"])
-                    else:
-                        loss, grads = _svm_grads(params, x[idx], y[idx].astype("float64"), spec["nu"])
-                    t += 1
-                    _adam_step(params, m_state, v_state, grads, t, spec["lr"])
-                    losses.append(loss)
-            rows.append({
-                "g": int(g),
-                "n": len(x),
-                "t": t,
-                "loss": float(np.mean(losses)) if losses else 0.0,
-                "state": json.dumps({"p": {k: v.ravel().tolist() for k, v in params.items()},
-                                     "m": {k: v.ravel().tolist() for k, v in m_state.items()},
-                                     "v": {k: v.ravel().tolist() for k, v in v_state.items()}}),
-            })
-        if rows:
-            yield pd.DataFrame(rows)
+        live = {}
+        for pdf in batches:
+            for g, sub in pdf.groupby("g", sort=True):
+                state = spec["state"].get(str(int(g)))
+                if state is None:
+                    continue
+                if g not in live:
+                    rng = np.random.RandomState(seed + spec["round"] * 7919 + part * 104729 + int(g) % 100003)
+                    live[g] = {"p": _unpack(state["p"], shapes), "m": _unpack(state["m"], shapes),
+                               "v": _unpack(state["v"], shapes), "t": state["t"], "n": 0, "loss": 0.0, "rng": rng}
+                own = live[g]
+                x = np.vstack(sub["x"].to_numpy()).astype("float64")
+                y = sub["y"].to_numpy()
+                losses = []
+                for _ in range(epochs):
+                    order = own["rng"].permutation(len(x))
+                    for s0 in range(0, len(x), batch):
+                        idx = order[s0:s0 + batch]
+                        if kind == "mlp":
+                            yy = y[idx].astype(np.int64) if spec["task"] == "classify" else y[idx].astype("float64")
+                            loss, grads = _mlp_grads(own["p"], x[idx], yy, spec["n_layers"], spec["task"], spec["alpha"])
+                        else:
+                            loss, grads = _svm_grads(own["p"], x[idx], y[idx].astype("float64"), spec["nu"])
+                        own["t"] += 1
+                        _adam_step(own["p"], own["m"], own["v"], grads, own["t"], spec["lr"])
+                        losses.append(loss)
+                own["n"] += len(x)
+                own["loss"] += float(np.mean(losses)) * len(x)
+        if live:
+            yield pd.DataFrame([_state_row(g, own["n"], own["t"], own["loss"] / own["n"], own) for g, own in live.items()])
+
+    return run
+
+
+def _state_row(g, n, t, loss, state) -> dict:
+    import json
+
+    return {"g": int(g), "n": n, "t": t, "loss": loss,
+            "state": json.dumps({part: {k: v.ravel().tolist() for k, v in state[part].items()} for part in ("p", "m", "v")})}
+
+
+def _average(rows, shapes) -> dict[int, dict]:
+    """Parameters, moments and loss of each key, averaged over ``rows`` by their row counts."""
+    import json
+
+    found: dict[int, dict] = {}
+    for r in rows:
+        acc = found.setdefault(r["g"], {"n": 0, "t": 0, "loss": 0.0, **{part: {k: np.zeros(s) for k, s in shapes.items()} for part in "pmv"}})
+        acc["n"] += r["n"]
+        acc["t"] = max(acc["t"], r["t"])
+        share = r["n"] / acc["n"]
+        acc["loss"] += share * (r["loss"] - acc["loss"])
+        blob = json.loads(r["state"])
+        for part in "pmv":
+            for k, old in acc[part].items():
+                old += share * (np.array(blob[part][k]).reshape(shapes[k]) - old)
+    return found
+
+
+def _merge_states(shapes):
+    """mapInPandas body: one averaged row per key of all rows in the partition."""
+
+    def run(batches):
+        import pandas as pd
+
+        found = _average((r for pdf in batches for r in pdf.to_dict("records")), shapes)
+        if found:
+            yield pd.DataFrame([_state_row(g, a["n"], a["t"], a["loss"], a) for g, a in found.items()])
 
     return run
 
@@ -346,6 +374,11 @@ def _validation_losses(kind, spec):
     return run
 
 
+def training_partitions(rows: int, cores: int) -> int:
+    """Up to eight partitions for small tables, which average better the fewer they are; then one per ``TASK_ROWS`` rows."""
+    return max(1, min(cores, 8), -(-rows // TASK_ROWS))
+
+
 def train_groups_by_averaging(data: DataFrame, kind: str, init: dict[str, np.ndarray], extra: dict, rounds: int,
                               local_epochs: int, batch: int = 200, lr: float = 1e-3, tol: float = 1e-4,
                               patience: int = 2, validation: DataFrame | None = None,
@@ -353,18 +386,16 @@ def train_groups_by_averaging(data: DataFrame, kind: str, init: dict[str, np.nda
     """One model per key ``g`` of ``data`` (columns g, x: array, y), trained by parameter-averaged Adam.
 
     Every round is one Spark job for all keys: each partition runs ``local_epochs``
-    of mini-batch Adam per key on its rows, and the driver averages each key's
-    parameters weighted by row counts.  A key stops when its loss (on ``validation``
+    of mini-batch Adam per key on its rows, and each key's parameters are averaged
+    weighted by row counts.  Partitions have about ``TASK_ROWS`` rows on large tables.  A key stops when its loss (on ``validation``
     rows of the same key when given, else the training loss) has not improved by
     ``tol`` for ``patience`` rounds; the best parameters are kept.
     """
-    import json
-
     from varda.session import checkpointed
 
     spark = data.sparkSession
     ship_package(spark)
-    parts = partitions or max(1, min(spark.sparkContext.defaultParallelism, 8))
+    parts = partitions or training_partitions(data.count(), spark.sparkContext.defaultParallelism)
     staged = checkpointed(data.select(F.col("g").cast("long").alias("g"), "x", "y").repartition(parts))
     keys = sorted(r["g"] for r in staged.select("g").distinct().collect())
     shapes = {k: v.shape for k, v in init.items()}
@@ -386,23 +417,16 @@ def train_groups_by_averaging(data: DataFrame, kind: str, init: dict[str, np.nda
         if not active:
             break
         spec = dict(extra, state={str(g): blob(g) for g in active}, shapes=shapes, lr=lr, round=rnd)
-        out = staged.mapInPandas(_local_adam(kind, spec, local_epochs, batch, SEED),
-                                 "g long, n long, t long, loss double, state string").collect()
-        per_key: dict[int, list] = {}
-        for r in out:
-            per_key.setdefault(r["g"], []).append(r)
+        schema = "g long, n long, t long, loss double, state string"
+        out = staged.mapInPandas(_local_adam(kind, spec, local_epochs, batch, SEED), schema)
+        left = parts
+        while left > MERGE_STATES:
+            left = -(-left // MERGE_STATES)
+            out = out.repartition(left).mapInPandas(_merge_states(shapes), schema)
         train_loss = {}
-        for g, rows in per_key.items():
-            total = sum(r["n"] for r in rows)
-            acc = {part: {k: np.zeros(shapes[k]) for k in shapes} for part in ("p", "m", "v")}
-            for r in rows:
-                w = r["n"] / total
-                blob_r = json.loads(r["state"])
-                for part in ("p", "m", "v"):
-                    for k in shapes:
-                        acc[part][k] += w * np.array(blob_r[part][k]).reshape(shapes[k])
-            state[g] = {"p": acc["p"], "m": acc["m"], "v": acc["v"], "t": max(r["t"] for r in rows)}
-            train_loss[g] = sum(r["loss"] * r["n"] for r in rows) / total
+        for g, mean in _average(out.collect(), shapes).items():
+            state[g] = {part: mean[part] for part in ("p", "m", "v", "t")}
+            train_loss[g] = mean["loss"]
         if val is not None:
             vspec = dict(extra, state={str(g): {"p": blob(g)["p"]} for g in active}, shapes=shapes)
             vrows = val.mapInPandas(_validation_losses(kind, vspec), "g long, loss double, n long").groupBy("g").agg(
