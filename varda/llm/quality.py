@@ -153,7 +153,7 @@ def quality_column(spark: SparkSession, text: Column, model: FactorisationMachin
     shared = spark.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:
-        parts = slices([pa.RecordBatch.from_arrays([texts], names=["text"])], "text", 8_000_000)
+        parts = slices([pa.RecordBatch.from_arrays([texts], names=["text"])], "text", 2_000_000)
         return pa.array(np.concatenate([np.zeros(0), *(shared.value.score(_features(p.column("text"))) for p in parts)]))
 
     return F.arrow_udf(score, "double")(text.cast("string"))
