@@ -5,8 +5,8 @@ lacks is built from Spark primitives:
 
 * RBF kernel SVMs use random Fourier features (Rahimi and Recht, 2007): rows are
   mapped to sqrt(2/D) cos(Wx + b) in Arrow batches, then a linear SVM is trained.
-* The nu-SVM (Schoelkopf et al., 2000) and the ReLU networks trained with Adam
-  (Kingma and Ba, 2015) use parameter averaging: each Spark job broadcasts the
+* The ReLU networks trained with Adam (Kingma and Ba, 2015) use parameter averaging:
+  each Spark job broadcasts the
   current parameters, every partition runs a few local epochs of mini-batch Adam
   over its rows, and the driver averages the returned parameters weighted by row
   counts.  Only parameters (the size of the model) travel to the driver.
@@ -53,7 +53,8 @@ def _binary_or_ovr(clf, train: DataFrame, n_classes: int):
     return OneVsRest(classifier=clf, parallelism=4).fit(train)
 
 
-def linear_svc(train: DataFrame, n_classes: int, c: float = 1.0, features: str = "features"):
+def hinge_svc(train: DataFrame, n_classes: int, c: float = 1.0, features: str = "features"):
+    """Linear machine with plain hinge loss, as kernel machines have it."""
     n = train.count()
     clf = LinearSVC(featuresCol=features, labelCol="label", regParam=1.0 / (c * max(n, 1)), maxIter=200,
                     standardization=False, tol=1e-6)
@@ -170,20 +171,20 @@ class FourierMap:
     weights: np.ndarray  # D x d
     offsets: np.ndarray  # D
 
+    def project(self, x: np.ndarray) -> np.ndarray:
+        return math.sqrt(2.0 / len(self.offsets)) * np.cos(x @ self.weights.T + self.offsets)
+
     def transform(self, df: DataFrame, features: str = "features", output: str = "rff") -> DataFrame:
         from pyspark.sql.functions import pandas_udf
 
         ship_package(df.sparkSession)
-        w, b = self.weights, self.offsets
-        scale = math.sqrt(2.0 / len(b))
 
         @pandas_udf("array<double>")
         def project(col):
             import pandas as pd
 
-            x = np.vstack(col.to_numpy()) if len(col) else np.zeros((0, w.shape[1]))
-            z = scale * np.cos(x @ w.T + b)
-            return pd.Series(list(z))
+            x = np.vstack(col.to_numpy()) if len(col) else np.zeros((0, self.weights.shape[1]))
+            return pd.Series(list(self.project(x)))
 
         return df.withColumn(output, array_to_vector(project(vector_to_array(F.col(features)))))
 
@@ -231,21 +232,6 @@ def _mlp_grads(params, x, y, n_layers, task, alpha):
     return loss, grads
 
 
-def _svm_grads(params, z, y, nu):
-    """Subgradient of 1/2|w|^2 - nu*rho + mean(max(0, rho - y(wz + b)))."""
-    margin = y * (z @ params["w"] + params["b"])
-    active = (params["rho"] - margin) > 0
-    m = len(z)
-    loss = 0.5 * float(params["w"] @ params["w"]) / m - nu * params["rho"][0] / m + np.mean(np.maximum(0.0, params["rho"][0] - margin))
-    coef = np.where(active, -y, 0.0) / m
-    grads = {
-        "w": params["w"] / m + z.T @ coef,
-        "b": np.array([coef.sum()]),
-        "rho": np.array([-nu / m + active.mean()]),
-    }
-    return loss, grads
-
-
 def _adam_step(params, m_state, v_state, grads, t, lr, b1=0.9, b2=0.999, eps=1e-8):
     for k in params:
         m_state[k] = b1 * m_state[k] + (1 - b1) * grads[k]
@@ -259,7 +245,7 @@ def _unpack(blob: dict, shapes: dict) -> dict:
     return {k: np.array(v, dtype="float64").reshape(shapes[k]) for k, v in blob.items()}
 
 
-def _local_adam(kind, spec, epochs, batch, seed):
+def _local_adam(spec, epochs, batch, seed):
     """mapInPandas body: local Adam epochs over each Arrow batch in turn, for every model key
     in it; yields one row of parameters per key.  Only one batch is held at a time."""
 
@@ -288,11 +274,8 @@ def _local_adam(kind, spec, epochs, batch, seed):
                     order = own["rng"].permutation(len(x))
                     for s0 in range(0, len(x), batch):
                         idx = order[s0:s0 + batch]
-                        if kind == "mlp":
-                            yy = y[idx].astype(np.int64) if spec["task"] == "classify" else y[idx].astype("float64")
-                            loss, grads = _mlp_grads(own["p"], x[idx], yy, spec["n_layers"], spec["task"], spec["alpha"])
-                        else:
-                            loss, grads = _svm_grads(own["p"], x[idx], y[idx].astype("float64"), spec["nu"])
+                        yy = y[idx].astype(np.int64) if spec["task"] == "classify" else y[idx].astype("float64")
+                        loss, grads = _mlp_grads(own["p"], x[idx], yy, spec["n_layers"], spec["task"], spec["alpha"])
                         own["t"] += 1
                         _adam_step(own["p"], own["m"], own["v"], grads, own["t"], spec["lr"])
                         losses.append(loss)
@@ -342,7 +325,7 @@ def _merge_states(shapes):
     return run
 
 
-def _validation_losses(kind, spec):
+def _validation_losses(spec):
     """mapInPandas body: summed validation loss and row count per model key."""
 
     def run(batches):
@@ -379,7 +362,7 @@ def training_partitions(rows: int, cores: int) -> int:
     return max(1, min(cores, 8), -(-rows // TASK_ROWS))
 
 
-def train_groups_by_averaging(data: DataFrame, kind: str, init: dict[str, np.ndarray], extra: dict, rounds: int,
+def train_groups_by_averaging(data: DataFrame, init: dict[str, np.ndarray], extra: dict, rounds: int,
                               local_epochs: int, batch: int = 200, lr: float = 1e-3, tol: float = 1e-4,
                               patience: int = 2, validation: DataFrame | None = None,
                               partitions: int | None = None) -> dict[int, dict[str, np.ndarray]]:
@@ -418,7 +401,7 @@ def train_groups_by_averaging(data: DataFrame, kind: str, init: dict[str, np.nda
             break
         spec = dict(extra, state={str(g): blob(g) for g in active}, shapes=shapes, lr=lr, round=rnd)
         schema = "g long, n long, t long, loss double, state string"
-        out = staged.mapInPandas(_local_adam(kind, spec, local_epochs, batch, SEED), schema)
+        out = staged.mapInPandas(_local_adam(spec, local_epochs, batch, SEED), schema)
         left = parts
         while left > MERGE_STATES:
             left = -(-left // MERGE_STATES)
@@ -429,7 +412,7 @@ def train_groups_by_averaging(data: DataFrame, kind: str, init: dict[str, np.nda
             train_loss[g] = mean["loss"]
         if val is not None:
             vspec = dict(extra, state={str(g): {"p": blob(g)["p"]} for g in active}, shapes=shapes)
-            vrows = val.mapInPandas(_validation_losses(kind, vspec), "g long, loss double, n long").groupBy("g").agg(
+            vrows = val.mapInPandas(_validation_losses(vspec), "g long, loss double, n long").groupBy("g").agg(
                 F.sum("loss").alias("loss"), F.sum("n").alias("n")).collect()
             losses = {r["g"]: r["loss"] / r["n"] for r in vrows}
         else:
@@ -450,14 +433,14 @@ def train_groups_by_averaging(data: DataFrame, kind: str, init: dict[str, np.nda
     return {g: state[g]["p"] for g in keys}
 
 
-def train_by_averaging(data: DataFrame, kind: str, init: dict[str, np.ndarray], extra: dict, rounds: int,
+def train_by_averaging(data: DataFrame, init: dict[str, np.ndarray], extra: dict, rounds: int,
                        local_epochs: int, batch: int = 200, lr: float = 1e-3, tol: float = 1e-4,
                        patience: int = 2, validation: DataFrame | None = None,
                        partitions: int | None = None) -> dict[str, np.ndarray]:
     """A single model trained by parameter-averaged Adam (``data`` has columns x, y)."""
     one = data.withColumn("g", F.lit(0))
     val = validation.withColumn("g", F.lit(0)) if validation is not None else None
-    fitted = train_groups_by_averaging(one, kind, init, extra, rounds, local_epochs, batch, lr, tol, patience, val, partitions)
+    fitted = train_groups_by_averaging(one, init, extra, rounds, local_epochs, batch, lr, tol, patience, val, partitions)
     return fitted[0]
 
 
@@ -492,20 +475,3 @@ def mlp_predict_column(params: dict[str, np.ndarray], n_layers: int, task: str,
         return pd.Series(out[:, 0])
 
     return predict(vector_to_array(F.col(features)))
-
-
-def svm_predict_column(params: dict[str, np.ndarray], features: str = "rff"):
-    from pyspark.sql.functions import pandas_udf
-
-    w, b = params["w"], float(params["b"][0])
-
-    @pandas_udf("double")
-    def decide(col):
-        import pandas as pd
-
-        if len(col) == 0:
-            return pd.Series([], dtype="float64")
-        z = np.vstack(col.to_numpy()).astype("float64")
-        return pd.Series(z @ w + b)
-
-    return decide(vector_to_array(F.col(features)))
