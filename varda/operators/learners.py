@@ -1,6 +1,6 @@
 """Classifiers and regressors trained across the cluster.
 
-MLlib supplies linear SVMs, trees, forests and gradient-boosted trees.  What it
+MLlib supplies stumps and gradient-boosted trees.  What it
 lacks is built from Spark primitives:
 
 * RBF kernel SVMs use random Fourier features (Rahimi and Recht, 2007): rows are
@@ -29,10 +29,9 @@ from pyspark.ml.classification import (
     LinearSVC,
     NaiveBayes,
     OneVsRest,
-    RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,17 +60,6 @@ def hinge_svc(train: DataFrame, n_classes: int, c: float = 1.0, features: str =
     return _binary_or_ovr(clf, train, n_classes)
 
 
-def decision_tree(train: DataFrame, max_depth: int = 30):
-    return DecisionTreeClassifier(labelCol="label", impurity="gini", maxDepth=max_depth, maxBins=64, seed=SEED,
-                                  maxMemoryInMB=512).fit(train)
-
-
-def random_forest(train: DataFrame, trees: int = 300, max_depth: int = 12):
-    return RandomForestClassifier(labelCol="label", numTrees=trees, featureSubsetStrategy="sqrt", impurity="gini",
-                                  maxDepth=max_depth, maxBins=64, seed=SEED, bootstrap=True, subsamplingRate=1.0,
-                                  maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10).fit(train)
-
-
 def boosted_trees(train: DataFrame, n_classes: int, trees: int = 100, depth: int = 3, rate: float = 0.1):
     clf = GBTClassifier(labelCol="label", maxIter=trees, maxDepth=depth, stepSize=rate, seed=SEED, lossType="logistic",
                         maxBins=64)
@@ -82,13 +70,6 @@ def naive_bayes(train: DataFrame):
     return NaiveBayes(labelCol="label", modelType="gaussian").fit(train)
 
 
-def forest_regressor(train: DataFrame, trees: int = 300, max_depth: int = 8, features: str = "features",
-                     max_bins: int = 64):
-    return RandomForestRegressor(featuresCol=features, labelCol="label", numTrees=trees, featureSubsetStrategy="all",
-                                 maxDepth=max_depth, maxBins=max_bins, seed=SEED, bootstrap=True, subsamplingRate=1.0, maxMemoryInMB=1024,
-                                 cacheNodeIds=True, checkpointInterval=10).fit(train)
-
-
 def linear_regressor(train: DataFrame):
     return LinearRegression(labelCol="label", regParam=0.0, solver="l-bfgs", maxIter=500, tol=1e-9,
                             standardization=False).fit(train)
