@@ -8,7 +8,9 @@ pieces of its length.  No task and not the driver ever holds more than the histo
 
 from __future__ import annotations
 
+import logging
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +24,7 @@ from varda.session import ship_package, write_and_reload
 from varda.sources.tables import read_table
 
 Filling = tuple[int, ...]
+logger = logging.getLogger(__name__)
 
 
 def _best_fit(counts: list[int], capacity: int) -> list[tuple[int, Filling]]:
@@ -45,44 +48,66 @@ def _best_fit(counts: list[int], capacity: int) -> list[tuple[int, Filling]]:
     return [x for same in rooms.values() for x in same]
 
 
-def _sums(counts: list[int], total: int, top: int, steps: list[int]) -> Iterator[Filling]:
-    """Fillings of exactly ``total`` from lengths up to ``top``, the largest lengths first."""
-    for first in range(min(top, total), 0, -1):
-        if not counts[first]:
-            continue
-        steps[0] -= 1
-        if steps[0] < 0:
-            return
-        if first == total:
-            yield (first,)
-            continue
-        counts[first] -= 1
-        for rest in _sums(counts, total - first, first, steps):
-            counts[first] += 1
-            yield (first, *rest)
-            counts[first] -= 1
-        counts[first] += 1
+def _sums(counts: list[int], lengths: list[int], total: int, steps: list[float]) -> Iterator[Filling]:
+    """Fillings of exactly ``total`` from ``lengths`` (descending), the largest lengths first.
 
-
-def _fillings(counts: list[int], room: int, waste: int, steps: list[int]) -> Iterator[Filling]:
+    Equal pieces are taken together, so the depth is the number of different lengths.
+    """
+    reach = sum(counts[x] * x for x in lengths)
+    for i, length in enumerate(lengths):
+        if reach < total:
+            return
+        for n in range(min(counts[length], total // length), 0, -1):
+            steps[0] -= 1
+            if steps[0] < 0:
+                return
+            left = total - n * length
+            if not left:
+                yield (length,) * n
+                continue
+            for rest in _sums(counts, [x for x in lengths[i + 1 :] if x <= left], left, steps):
+                yield (length,) * n + rest
+        reach -= counts[length] * length
+
+
+def _dominated(filling: Filling, counts: list[int], room: int) -> bool:
+    """Whether a piece left out could take the place of some of the ``filling``, as it is no shorter."""
+    one = several = left_out = 0  # bit x: a piece, or the sum of two or more, of length x
+    for length in filling:
+        several |= (several | one) << length
+        one |= 1 << length
+    for length in range(1, room + 1):
+        if counts[length] and counts[length] > filling.count(length):
+            left_out |= 1 << length
+    slack = room - sum(filling)
+    return any(left_out & (several << more | (one << more if more else 0)) for more in range(slack + 1))
+
+
+def _fillings(counts: list[int], room: int, waste: int, steps: list[float]) -> Iterator[Filling]:
     """Undominated ways to fill ``room`` with at most ``waste`` left over, the fullest first.
 
     A single piece dominates every filling that is no longer than it, so the search ends
     with the longest piece that fits.
     """
+    lengths = [x for x in range(room, 0, -1) if counts[x]]
     for total in range(room, max(room - waste, 0) - 1, -1):
+        steps[0] -= 1
         if total == 0:
-            yield ()
+            if not lengths:
+                yield ()
         elif counts[total]:
             yield (total,)
             return
         else:
-            yield from _sums(counts, total, total - 1, steps)
+            for filling in _sums(counts, [x for x in lengths if x < total], total, steps):
+                steps[0] -= len(filling) + room // 16
+                if not _dominated(filling, counts, room):
+                    yield filling
         if steps[0] < 0:
             return
 
 
-def complete_bins(histogram: dict[int, int], capacity: int, effort: int = 400_000) -> list[tuple[int, Filling]]:
+def complete_bins(histogram: dict[int, int], capacity: int, effort: float = 400_000) -> list[tuple[int, Filling]]:
     """Pack ``histogram`` (length: pieces) into few sequences: [(number of sequences, lengths in each)].
 
     Branch and bound by bin completion.  Each step takes the longest remaining piece and
@@ -90,8 +115,8 @@ def complete_bins(histogram: dict[int, int], capacity: int, effort: int = 400_00
     often as the pieces allow, or once when the search comes back to it.  A branch is cut
     when its waste exceeds what a better packing could afford.  Best-fit packings of the
     remaining pieces are the incumbents.  The search ends at the lower bound, when all
-    branches are done, or after ``effort`` steps with the best packing found; every piece
-    is placed in each case.
+    branches are done, or after ``effort`` steps (about a second for the default; infinity
+    searches to the end) with the best packing found.  Every piece is placed in each case.
     """
     counts = [0] * (capacity + 1)
     for length, n in histogram.items():
@@ -114,7 +139,7 @@ def complete_bins(histogram: dict[int, int], capacity: int, effort: int = 400_00
         for filling in found:
             counts[top] += 1
             whole = (top, *filling)
-            need = {x: whole.count(x) for x in whole}
+            need = Counter(whole)
             most = min(counts[x] // k for x, k in need.items())
             for times in (most, 1) if most > 1 else (1,):
                 spilt = waste + times * (capacity - sum(whole))
@@ -144,8 +169,9 @@ def complete_bins(histogram: dict[int, int], capacity: int, effort: int = 400_00
             if size < best_size:
                 best, best_size = [*placed, *rest], size
             descending = False
-            steps[0] -= 1000
+            steps[0] -= 1000 + 20 * len(rest)
         if steps[0] < 0:
+            logger.info("packing search ended after its effort: %d sequences, at least %d needed", best_size, bound)
             break
         open_branches.pop()
     return best
