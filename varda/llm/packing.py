@@ -107,7 +107,7 @@ def _fillings(counts: list[int], room: int, waste: int, steps: list[float]) -> I
             return
 
 
-def complete_bins(histogram: dict[int, int], capacity: int, effort: float = 400_000) -> list[tuple[int, Filling]]:
+def complete_bins(histogram: dict[int, int], capacity: int, effort: float = 1_000_000) -> list[tuple[int, Filling]]:
     """Pack ``histogram`` (length: pieces) into few sequences: [(number of sequences, lengths in each)].
 
     Branch and bound by bin completion.  Each step takes the longest remaining piece and
@@ -115,7 +115,7 @@ def complete_bins(histogram: dict[int, int], capacity: int, effort: float = 400_
     often as the pieces allow, or once when the search comes back to it.  A branch is cut
     when its waste exceeds what a better packing could afford.  Best-fit packings of the
     remaining pieces are the incumbents.  The search ends at the lower bound, when all
-    branches are done, or after ``effort`` steps (about a second for the default; infinity
+    branches are done, or after ``effort`` steps (a few seconds for the default; infinity
     searches to the end) with the best packing found.  Every piece is placed in each case.
     """
     counts = [0] * (capacity + 1)

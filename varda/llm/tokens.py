@@ -47,33 +47,48 @@ class TextEncoder:
         chunks = pc.split_pattern(spaced, " ")
         bounds = chunks.offsets.to_numpy().astype(np.int64)
         words = chunks.values.slice(bounds[0], bounds[-1] - bounds[0]).dictionary_encode()
-        coded = self._encode_words(words.dictionary.to_pylist())
+        parts, core, tail = self._split(words.dictionary)
+        coded = self._encode_parts(parts)
         size = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
         pool = np.frombuffer(b"".join(coded), "<u4")
         first = np.cumsum(size) - size
         codes = words.indices.to_numpy(zero_copy_only=False)
+        codes = np.column_stack([core[codes], tail[codes]]).ravel()
         length = size[codes]
         at = np.concatenate([[0], np.cumsum(length)])
         ids = pool[np.repeat(first[codes] - at[:-1], length) + np.arange(at[-1])]
-        ends = at[bounds - bounds[0]]
+        ends = at[2 * (bounds - bounds[0])]
         ids = np.insert(ids, ends[1:], np.uint32(end_id))
         return ids, ends + np.arange(len(ends))
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each chunk; trailing punctuation is a pre-token of its own."""
-        parts = []
-        for word in words:
-            core = word.rstrip(_MARKS)
-            if core.isalpha():
-                parts.append((core.lower() if core.isascii() else core, word[len(core) :]))
-            else:
-                parts.append((word, ""))
-        known = self._known
-        missing = list({part for pair in parts for part in pair if part not in known})
-        new = dict(zip(missing, self._encode_new(missing), strict=True))
-        out = [(known.get(a) or new.get(a, b"")) + (known.get(b) or new.get(b, b"")) for a, b in parts]
-        if len(known) < self._remembered:
-            known.update(new)
+    def _split(self, words: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """(parts, core, tail): the different parts of ``words``, and where each word's two parts are.
+
+        The tail is the punctuation after a word of letters, which is a pre-token of its own.
+        """
+        core = pc.utf8_rtrim(words, characters=_MARKS)
+        core = pc.if_else(pc.utf8_is_alpha(core), pc.if_else(pc.string_is_ascii(core), pc.ascii_lower(core), core), words)
+        cores = core.dictionary_encode()
+        parts = cores.dictionary.to_pylist()
+        tails, tail = {"": len(parts)}, np.full(len(words), len(parts))
+        marks = pc.subtract(pc.binary_length(words), pc.binary_length(core)).to_numpy(zero_copy_only=False)
+        for n in np.unique(marks[marks > 0]).tolist():
+            some = np.flatnonzero(marks == n)
+            ends = pc.utf8_slice_codeunits(words.take(pa.array(some)), -n).dictionary_encode()
+            places = [tails.setdefault(t, len(parts) + len(tails)) for t in ends.dictionary.to_pylist()]
+            tail[some] = np.array(places)[ends.indices.to_numpy(zero_copy_only=False)]
+        return parts + list(tails), cores.indices.to_numpy(zero_copy_only=False), tail
+
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        """Little-endian 32-bit ids of each part."""
+        out = list(map(self._known.get, parts))
+        missing = [i for i, ids in enumerate(out) if ids is None]
+        words = [parts[i] for i in missing]
+        new = self._encode_new(words)
+        for i, ids in zip(missing, new, strict=True):
+            out[i] = ids
+        if len(self._known) < self._remembered:
+            self._known.update(zip(words, new, strict=True))
         return out
 
     def _encode_new(self, words: list[str]) -> list[bytes]:
