@@ -263,7 +263,7 @@ def train_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return head.select("station_id", "n_train", F.lit(len(FEATURES)).cast("int").alias("n_features"), "train_mae")
 
 
-def _predict_station(requests, model):
+def _predict_station(requests, model, features):
     import pandas as pd
 
     from varda.operators.boosting import model_from_rows, predict_nodes
@@ -274,7 +274,7 @@ def _predict_station(requests, model):
         return pd.DataFrame({"request_id": requests["request_id"], "prediction": [None] * len(requests)})
     rows = model[["tree", "node", "feature", "threshold", "left", "right", "value"]].itertuples(index=False, name=None)
     init, rate, trees = model_from_rows(rows)
-    pred = predict_nodes(trees, init, rate, requests[FEATURES].to_numpy("float64"))
+    pred = predict_nodes(trees, init, rate, requests[features].to_numpy("float64"))
     return pd.DataFrame({"request_id": requests["request_id"], "prediction": pred})
 
 
@@ -287,7 +287,7 @@ def predict_with_store(requests: DataFrame, params: DataFrame, features: list[st
     ok = requests.select("request_id", "station_id", *features)
     nodes = params.select("station_id", "tree", "node", "feature", "threshold", "left", "right", "value")
     return ok.groupBy("station_id").cogroup(nodes.groupBy("station_id")).applyInPandas(
-        _predict_station, "request_id long, prediction double"
+        lambda asked, model: _predict_station(asked, model, features), "request_id long, prediction double"
     )
 
 
