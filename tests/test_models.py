@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from varda.operators import decomposition as DC
-from varda.operators.boosting import HuberParams, fit_huber, model_from_rows, model_rows, predict_nodes
+from varda.operators.boosting import HuberParams, fit_and_predict, fit_huber, model_from_rows, model_rows, predict_nodes
 from varda.operators.models import fit_gaussian_nb, fit_least_squares
 
 
@@ -68,3 +68,13 @@ def test_huber_boosting_beats_median_and_reloads_exactly():
     rows = model_rows(1, init, params.rate, trees)
     init2, rate2, trees2 = model_from_rows([r[1:] for r in rows])
     assert np.array_equal(predict_nodes(trees2, init2, rate2, x), pred)
+
+
+def test_boosting_returns_the_predictions_of_the_trees_it_keeps():
+    rng = np.random.RandomState(4)
+    x = rng.normal(size=(400, 5))
+    y = 3 * x[:, 0] + x[:, 1] * x[:, 2] + rng.normal(size=400)
+    for params in (HuberParams(max_trees=400), HuberParams(max_trees=30, validation=0.0)):
+        init, trees, found = fit_and_predict(x, y, params)
+        assert np.array_equal(found, predict_nodes(trees, init, params.rate, x))
+        assert np.mean(np.abs(y - found)) < np.mean(np.abs(y - init))

@@ -58,77 +58,107 @@ def _bin_edges(x: np.ndarray, bins: int) -> list[np.ndarray]:
     return edges
 
 
-def _fit_tree(xb, x, grad, rows, params, n_feat_try, rng, edges):
-    """Least-squares tree on ``grad`` over ``rows``; returns node list and leaf membership."""
+def _median(x: np.ndarray) -> float:
+    half = len(x) // 2
+    if len(x) % 2:
+        return float(np.partition(x, half)[half])
+    low, high = np.partition(x, [half - 1, half])[half - 1 : half + 1]
+    return float((low + high) / 2)
+
+
+def _quantile(x: np.ndarray, share: float) -> float:
+    """The value at ``share`` of the sorted ``x``, interpolated."""
+    at = share * (len(x) - 1)
+    low = int(at)
+    a, b = np.partition(x, [low, min(low + 1, len(x) - 1)])[[low, min(low + 1, len(x) - 1)]]
+    part = at - low
+    return float(a + (b - a) * part if part < 0.5 else b - (b - a) * (1 - part))
+
+
+def _parted(idx: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``idx`` where ``right`` is false and where it is true, each in the given order."""
+    both = idx.take(right.argsort(kind="stable"))
+    cut = len(idx) - np.count_nonzero(right)
+    return both[:cut], both[cut:]
+
+
+def _fit_tree(xb, grad, rows, others, params, n_feat_try, rng, edges):
+    """Least-squares tree on ``grad`` over ``rows``; returns node list and leaf membership.
+
+    ``xb`` holds the bins, one row per feature.  ``others`` are rows that the tree is not
+    fitted to; each leaf is returned as (node, its fitted rows, its other rows).
+    """
     nodes = [{"feature": -1, "threshold": 0.0, "left": -1, "right": -1, "value": 0.0}]
-    frontier = [(0, rows, 0)]
+    frontier = [(0, rows, others, 0)]
     leaves = []
-    n_features = x.shape[1]
+    n_features = len(xb)
+    width = max(len(e) for e in edges) + 1
+    begin = (np.arange(n_feat_try) * width)[:, None]
     while frontier:
-        node_id, idx, depth = frontier.pop()
+        node_id, idx, rest, depth = frontier.pop()
         if depth >= params.depth or len(idx) < 2:
-            leaves.append((node_id, idx))
+            leaves.append((node_id, idx, rest))
             continue
         g = grad[idx]
         total, count = g.sum(), len(idx)
+        feats = rng.permutation(n_features)[:n_feat_try]
+        b = xb[feats].take(idx, axis=1)
+        place = (b + begin).ravel()
+        s = np.bincount(place, np.concatenate([g] * n_feat_try), n_feat_try * width).reshape(n_feat_try, width)
+        c = np.bincount(place, minlength=n_feat_try * width).reshape(n_feat_try, width)
+        cs, cc = s.cumsum(axis=1)[:, :-1], c.cumsum(axis=1)[:, :-1]
+        rc = count - cc
+        gain = cs * cs / np.maximum(cc, 1) + (total - cs) ** 2 / np.maximum(rc, 1)
+        gain[(cc == 0) | (rc == 0)] = -np.inf
         best = (0.0, -1, -1)
-        feats = rng.choice(n_features, size=n_feat_try, replace=False)
-        for f in feats:
-            nb = len(edges[f]) + 1
-            b = xb[idx, f]
-            s = np.bincount(b, weights=g, minlength=nb)
-            c = np.bincount(b, minlength=nb)
-            cs, cc = np.cumsum(s)[:-1], np.cumsum(c)[:-1]
-            rc = count - cc
-            ok = (cc > 0) & (rc > 0)
-            if not ok.any():
-                continue
-            gain = np.where(ok, cs * cs / np.maximum(cc, 1) + (total - cs) ** 2 / np.maximum(rc, 1), -np.inf)
-            k = int(np.argmax(gain))
-            improvement = gain[k] - total * total / count
+        for i, k in enumerate(gain.argmax(axis=1) if width > 1 else ()):
+            improvement = gain[i, k] - total * total / count
             if improvement > best[0] + 1e-12:
-                best = (improvement, int(f), k)
+                best = (improvement, i, int(k))
         if best[1] < 0:
-            leaves.append((node_id, idx))
+            leaves.append((node_id, idx, rest))
             continue
-        f, k = best[1], best[2]
-        go_left = xb[idx, f] <= k
+        f, k = int(feats[best[1]]), best[2]
+        (left, right), (rest_left, rest_right) = _parted(idx, b[best[1]] > k), _parted(rest, xb[f].take(rest) > k)
         left_id, right_id = len(nodes), len(nodes) + 1
         nodes[node_id].update(feature=f, threshold=float(edges[f][k]), left=left_id, right=right_id)
         nodes.append({"feature": -1, "threshold": 0.0, "left": -1, "right": -1, "value": 0.0})
         nodes.append({"feature": -1, "threshold": 0.0, "left": -1, "right": -1, "value": 0.0})
-        frontier.append((left_id, idx[go_left], depth + 1))
-        frontier.append((right_id, idx[~go_left], depth + 1))
+        frontier.append((left_id, left, rest_left, depth + 1))
+        frontier.append((right_id, right, rest_right, depth + 1))
     return nodes, leaves
 
 
 def predict_nodes(nodes_by_tree: list[list[dict]], init: float, rate: float, x: np.ndarray) -> np.ndarray:
     """Prediction of a fitted model for the rows of ``x`` (features in training order)."""
     out = np.full(len(x), init, dtype="float64")
+    columns, rows = np.ascontiguousarray(x.T).ravel(), np.arange(len(x))
     for nodes in nodes_by_tree:
-        out += rate * _tree_values(nodes, x)
+        out += rate * _tree_values(nodes, columns, rows)
     return out
 
 
-def _tree_values(nodes: list[dict], x: np.ndarray) -> np.ndarray:
+def _tree_values(nodes: list[dict], columns: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The leaf value of every row; ``columns`` holds one feature after the other."""
     feat = np.array([nd["feature"] for nd in nodes], dtype=np.int64)
+    inner = feat >= 0
     thr = np.array([nd["threshold"] for nd in nodes], dtype="float64")
-    left = np.array([nd["left"] for nd in nodes], dtype=np.int64)
-    right = np.array([nd["right"] for nd in nodes], dtype=np.int64)
-    values = np.array([nd["value"] for nd in nodes], dtype="float64")
-    pos = np.zeros(len(x), dtype=np.int64)
-    while True:
-        inner = feat[pos] >= 0
-        if not inner.any():
-            break
-        p = pos[inner]
-        go_left = x[inner, feat[p]] <= thr[p]
-        pos[inner] = np.where(go_left, left[p], right[p])
-    return values[pos]
+    own = np.arange(len(nodes))  # a leaf leads to itself
+    steps = np.where(inner, [[nd["right"] for nd in nodes], [nd["left"] for nd in nodes]], own).T.ravel()
+    begin = np.where(inner, feat, 0) * len(rows)
+    pos = np.zeros(len(rows), dtype=np.int64)
+    while inner.take(pos).any():
+        pos = steps.take(2 * pos + (columns.take(begin.take(pos) + rows) <= thr.take(pos)))
+    return np.array([nd["value"] for nd in nodes], dtype="float64").take(pos)
 
 
 def fit_huber(x: np.ndarray, y: np.ndarray, params: HuberParams) -> tuple[float, list[list[dict]]]:
     """(initial value, trees) of a Huber boosting model with early stopping."""
+    return fit_and_predict(x, y, params)[:2]
+
+
+def fit_and_predict(x: np.ndarray, y: np.ndarray, params: HuberParams) -> tuple[float, list[list[dict]], np.ndarray]:
+    """As ``fit_huber``, and the model's predictions for the rows of ``x``, which fitting has found already."""
     rng = np.random.RandomState(params.seed)
     n, n_features = x.shape
     order = rng.permutation(n)
@@ -139,38 +169,41 @@ def fit_huber(x: np.ndarray, y: np.ndarray, params: HuberParams) -> tuple[float,
     else:
         n_try = min(n_features, int(params.max_features))
     edges = _bin_edges(x[fit_rows], params.bins)
-    xb = np.column_stack([np.searchsorted(edges[j], x[:, j], side="left") for j in range(n_features)]).astype(np.int64)
+    xb = np.array([np.searchsorted(edges[j], x[:, j], side="left") for j in range(n_features)], np.min_scalar_type(params.bins))
     init = float(np.median(y[fit_rows]))
     pred = np.full(n, init)
     trees: list[list[dict]] = []
-    best_loss, since_best, best_len = np.inf, 0, 0
+    best_loss, since_best, best_len, best_pred = np.inf, 0, 0, pred
     n_sub = max(1, int(round(params.subsample * len(fit_rows))))
     for _ in range(params.max_trees):
         resid = y - pred
-        delta = float(np.quantile(np.abs(resid[fit_rows]), params.alpha))
+        delta = _quantile(np.abs(resid[fit_rows]), params.alpha)
         grad = np.clip(resid, -delta, delta)
-        sub = rng.choice(fit_rows, size=n_sub, replace=False)
-        nodes, leaves = _fit_tree(xb, x, grad, sub, params, n_try, rng, edges)
-        for node_id, idx in leaves:
+        sub = fit_rows[rng.permutation(len(fit_rows))[:n_sub]]
+        unused = np.ones(n, bool)
+        unused[sub] = False
+        nodes, leaves = _fit_tree(xb, grad, sub, np.flatnonzero(unused), params, n_try, rng, edges)
+        for node_id, idx, rest in leaves:
             r = resid[idx]
             if len(r) == 0:
                 continue
-            med = float(np.median(r))
-            dev = r - med
-            nodes[node_id]["value"] = med + float(np.mean(np.sign(dev) * np.minimum(delta, np.abs(dev))))
-        pred = pred + params.rate * _tree_values(nodes, x)
+            med = _median(r)
+            value = med + float(np.mean(np.clip(r - med, -delta, delta)))
+            nodes[node_id]["value"] = value
+            pred[idx] += params.rate * value
+            pred[rest] += params.rate * value
         trees.append(nodes)
         if n_val:
             loss = _huber_loss(y[val] - pred[val], delta)
             if loss + params.tol < best_loss:
-                best_loss, since_best, best_len = loss, 0, len(trees)
+                best_loss, since_best, best_len, best_pred = loss, 0, len(trees), pred.copy()
             else:
                 since_best += 1
                 if since_best >= params.patience:
                     break
     if n_val and best_len:
-        trees = trees[: max(best_len, 1)]
-    return init, trees
+        trees, pred = trees[: max(best_len, 1)], best_pred
+    return init, trees, pred
 
 
 def model_rows(group_key, init: float, rate: float, trees: list[list[dict]]) -> list[tuple]:

@@ -190,6 +190,11 @@ def _huber_params():
     return HuberParams()
 
 
+def _by_station(df: DataFrame):
+    """Rows grouped by station, in as many tasks as a shuffle has: a fit takes long for its few rows."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "station_id").groupBy("station_id")
+
+
 def _boosted_backtest(pdf):
     import numpy as np
     import pandas as pd
@@ -216,7 +221,7 @@ def backtest_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = station_hour_features(spark, tables_dir)
     split = chronological_split(feats, KEYS, "ts", 0.8).select("station_id", "ts", TARGET, *FEATURES, "is_train")
     schema = "station_id long, n_complete long, n_train long, n_test long, mae double, rmse double"
-    return split.groupBy("station_id").applyInPandas(_boosted_backtest, schema)
+    return _by_station(split).applyInPandas(_boosted_backtest, schema)
 
 
 MODEL_SCHEMA = (
@@ -229,13 +234,13 @@ def _train_station(pdf):
     import numpy as np
     import pandas as pd
 
-    from varda.operators.boosting import fit_huber, model_rows, predict_nodes
+    from varda.operators.boosting import fit_and_predict, model_rows
 
     params = _huber_params()
     x = pdf[FEATURES].to_numpy("float64")
     y = pdf[TARGET].to_numpy("float64")
-    init, trees = fit_huber(x, y, params)
-    train_mae = float(np.mean(np.abs(y - predict_nodes(trees, init, params.rate, x))))
+    init, trees, found = fit_and_predict(x, y, params)
+    train_mae = float(np.mean(np.abs(y - found)))
     rows = model_rows(int(pdf["station_id"].iloc[0]), init, params.rate, trees)
     out = pd.DataFrame(rows, columns=["station_id", "tree", "node", "feature", "threshold", "left", "right", "value"])
     out["n_train"] = len(pdf)
@@ -250,7 +255,7 @@ def train_models(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
     from varda.sources.model_store import save_table_model
 
     feats = station_hour_features(spark, tables_dir).select("station_id", "ts", TARGET, *FEATURES)
-    params = feats.groupBy("station_id").applyInPandas(_train_station, MODEL_SCHEMA)
+    params = _by_station(feats).applyInPandas(_train_station, MODEL_SCHEMA)
     path = new_output_path(spark, "weather_models")
     save_table_model(params, FEATURES, path)
     return spark.read.parquet(path + "/params"), path
