@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,7 +132,7 @@ def test_repeated_rows_keep_one(docs):
 
 def test_signatures_estimate_weighted_jaccard():
     texts = [" ".join(f"w{i}" for i in range(200)), " ".join(f"w{i}" for i in range(170)), "a b c d e " * 200, "a b c d e " * 140]
-    text, shingle, count = near_dedup.shingles(texts)
+    text, shingle, count = near_dedup.shingles(pa.array(texts))
     signed = near_dedup.bag_minhash(text, shingle, count, len(texts), 4000)
     bags = [collections.Counter(dict(zip(shingle[text == i].tolist(), count[text == i].tolist(), strict=True))) for i in range(4)]
     for a, b in ((0, 1), (2, 3), (0, 2)):
@@ -139,6 +140,23 @@ def test_signatures_estimate_weighted_jaccard():
         assert abs((signed[a] == signed[b]).mean() - true) < 0.03
 
 
+def test_signatures_hold_few_shingles_at_a_time(monkeypatch):
+    held = []
+
+    def note(texts):
+        held.append(sum(map(len, texts.to_pylist())))
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    monkeypatch.setattr(near_dedup, "shingles", note)
+    texts = ["a b", "word " * 2000] * 1000
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(2000), "digest": texts, "words": texts})
+    for job in (near_dedup._signatures, near_dedup._bags):
+        held.clear()
+        assert sum(b.num_rows for b in job([batch])) == 2000
+        assert sum(held) == sum(map(len, texts))
+        assert max(held) < 4_100_000
+
+
 def test_few_pairs_at_the_threshold_are_never_compared():
     apart = (1 - near_dedup.SIMILARITY**near_dedup.BAND_ROWS) ** near_dedup.BANDS
     misjudged = math.erfc(near_dedup.PRINT_ERRORS / 2**0.5) / 2

@@ -59,7 +59,7 @@ def _collapse(batches: Iterable[pa.RecordBatch], table_bytes: int) -> Iterator[p
             columns = [*zip(*(table[t] for t in some), strict=True), some]
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ROWS, strict=True)], schema=_ROWS)
 
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", 4_000_000):
         members = []
         ids = batch.column("doc_id").fill_null(_LAST).to_pylist()
         for text, doc, digest in zip(batch.column("text").to_pylist(), ids, batch.column("digest").to_pylist(), strict=True):

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ COMPONENTS = BANDS * BAND_ROWS
 _BITS = 44  # of a shingle's hash; the rest of a 64-bit key tells the document or the copy
 _PRINT_BITS = 8  # of each component, to estimate similarity with
 PRINT_ERRORS = 3.5  # standard errors that an estimate may lie too low
+PIECE_BYTES = 4_000_000  # of text that a task turns into shingles at a time
+SHORT_BYTES = 300  # texts below this size are signed together
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -44,32 +47,33 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class _WordHashes(dict):
-    """64-bit hashes of words, remembered for one batch."""
+def _hash(words: pa.Array) -> np.ndarray:
+    """64-bit hashes of words."""
+    digests = b"".join(hashlib.blake2b(w, digest_size=8).digest() for w in pc.cast(words, pa.binary()).to_pylist())
+    return np.frombuffer(digests, "<u8")
 
-    def __missing__(self, word: str) -> int:
-        value = self[word] = int.from_bytes(hashlib.blake2b(word.encode(), digest_size=8).digest(), "little")
-        return value
 
-
-def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, shingle, count) of the distinct shingles of word sequences, sorted by text.
 
-    A text of fewer than five words is one shingle; a text without words has none.
+    Words are separated by spaces.  A text of fewer than five words is one shingle; a text
+    without words has none.
     """
-    hashes = _WordHashes()
-    words = [text.split() for text in texts]
-    size = np.fromiter(map(len, words), np.int64, len(words))
+    lists = pc.split_pattern(texts, " ")
+    bounds = lists.offsets.to_numpy().astype(np.int64)
+    coded = lists.values.slice(bounds[0], bounds[-1] - bounds[0]).dictionary_encode()
+    codes = coded.indices.to_numpy(zero_copy_only=False)
+    named = pc.greater(pc.binary_length(coded.dictionary), 0).to_numpy(zero_copy_only=False)[codes]
+    size = np.diff(np.concatenate([[0], np.cumsum(named)])[bounds - bounds[0]])
     total = int(size.sum())
-    flat = np.fromiter((hashes[w] for some in words for w in some), np.uint64, total)
-    padded = np.concatenate([flat, np.zeros(SHINGLE_WORDS, np.uint64)])
+    padded = np.concatenate([_hash(coded.dictionary)[codes[named]], np.zeros(SHINGLE_WORDS, np.uint64)])
     start = np.repeat(np.cumsum(size) - size, size)
     place, length = np.arange(total) - start, np.repeat(size, size)
     value = np.zeros(total, np.uint64)
     for i in range(SHINGLE_WORDS):
         value = _mix(value + np.where(place + i < length, padded[i : i + total], np.uint64(i)))
     whole = (place + SHINGLE_WORDS <= length) | (place == 0)
-    owner = np.repeat(np.arange(len(words), dtype=np.uint64), size)
+    owner = np.repeat(np.arange(len(size), dtype=np.uint64), size)
     keys = np.sort(owner[whole] << np.uint64(_BITS) | value[whole] >> np.uint64(64 - _BITS))
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
     count = np.diff(np.append(first, len(keys)))
@@ -119,10 +123,22 @@ def bag_minhash(
     return out.reshape(texts, components)
 
 
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, short texts together, long ones in small pieces.
+
+    The fewer shingles a text has, the more points each of them needs, one after the other.
+    So short texts share that work, and long ones, which take the memory, don't repeat it.
+    """
+    for batch in batches:
+        short = pc.less(pc.binary_length(batch.column("words")), SHORT_BYTES)
+        for part, size in ((batch.filter(short), SHORT_BYTES * 10_000), (batch.filter(pc.invert(short)), PIECE_BYTES)):
+            yield from slices([part], "words", size)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Band keys and prints: a few bits of every component."""
-    for batch in slices(batches, "words"):
-        words = batch.column("words").to_pylist()
+    for batch in _by_length(batches):
+        words = batch.column("words")
         text, shingle, count = shingles(words)
         values = bag_minhash(text, shingle, count, len(words)).view(np.uint64)
         keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(words), BANDS))
@@ -141,8 +157,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's shingles as sorted 32-bit hashes, the copies of a shingle told apart."""
-    for batch in slices(batches, "words"):
-        text, shingle, count = shingles(batch.column("words").to_pylist())
+    for batch in slices(batches, "words", PIECE_BYTES):
+        text, shingle, count = shingles(batch.column("words"))
         copy = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         values = (_mix(np.repeat(shingle, count) | copy.astype(np.uint64) << np.uint64(_BITS)) >> np.uint64(32)).astype(np.uint32)
         bounds = np.concatenate([[0], np.cumsum(np.bincount(text, count, batch.num_rows).astype(np.int64))])

@@ -196,7 +196,7 @@ def _pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 4_000_000):
             ids, offsets = text_encoder(tokenizer).encode(batch.column("text"), end_id)
             rows = []
             for doc, a, b in zip(batch.column("doc_id").to_pylist(), offsets.tolist(), offsets[1:].tolist(), strict=False):
