@@ -1,9 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from varda.operators.forest_growth import Tree, grow
-from varda.operators.forests import fit_forest, row_weights
+from varda.operators.forests import _packed, _unpacked, fit_forest, row_weights
 
 NUMBERS = np.zeros(1, np.int64)
 
@@ -56,6 +57,16 @@ def test_rows_are_drawn_once_on_average():
     assert abs(np.corrcoef(drawn)[0, 1]) < 0.03
 
 
+def test_rows_travel_to_trees_in_little_space():
+    rng = np.random.default_rng(3)
+    x, y, key = rng.integers(0, 9, (5000, 12)).astype(float), rng.integers(0, 2, 5000).astype(float), rng.permutation(5000) - 2500
+    parts = [_packed(x[a:b], y[a:b], key[a:b]) for a, b in ((0, 1), (1, 5000))]
+    order = np.argsort(key)
+    for found, wanted in zip(_unpacked(pa.table({"size": [1, 4999], "data": parts}), 12), (x, y, key), strict=True):
+        assert np.array_equal(found, wanted[order])
+    assert sum(map(len, parts)) < (x.nbytes + y.nbytes + key.nbytes) / 4
+
+
 @pytest.fixture(scope="module")
 def table(spark):
     rng = np.random.default_rng(2)
