@@ -6,6 +6,7 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -267,3 +268,14 @@ def test_classifiers_without_labels(spark, empty, docs):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert {r.score for r in rows(quality.score_quality(docs.limit(2), quality.train_quality_model(docs, none)))}
     assert rows(toxicity.score_toxicity(empty, toxicity.train_toxicity_model(docs, none))) == []
+
+
+def test_signing_many_short_texts_takes_little_memory():
+    texts = pa.array([f"made up text {i} for this test" for i in range(10_000)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(10_000)), texts, texts], names=["doc_id", "digest", "words"])
+    tracemalloc.start()
+    try:
+        assert sum(signed.num_rows for signed in near_dedup._signatures(iter([batch]))) == 10_000
+        assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    finally:
+        tracemalloc.stop()

@@ -34,9 +34,9 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 32, 6
 COMPONENTS = BANDS * BAND_ROWS
 _BITS = 44  # of a shingle's hash; the rest of a 64-bit key tells the document or the copy
-_PRINT_BITS = 8  # of each component, to estimate similarity with
+_PRINT_BITS = 8  # of each component, one byte, to estimate similarity with
 PRINT_ERRORS = 3.5  # standard errors that an estimate may lie too low
-PIECE_BYTES = 4_000_000  # of text that a task turns into shingles at a time
+PIECE_BYTES = 2_000_000  # of text that a task turns into shingles at a time
 SHORT_BYTES = 300  # texts below this size are signed together
 
 
@@ -144,8 +144,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(words), BANDS))
         for i in range(BAND_ROWS):
             keys = _mix(keys + values[:, i::BAND_ROWS])
-        bits = (_mix(values)[:, :, None] >> np.arange(64 - _PRINT_BITS, 64, dtype=np.uint64)).astype(np.uint8) & 1
-        prints = np.packbits(bits.reshape(len(words), -1), axis=1).view(np.int64)
+        prints = (_mix(values) >> np.uint64(64 - _PRINT_BITS)).astype(np.uint8).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"), batch.column("digest"), pa.array(np.bincount(text, count, len(words)).astype(np.int64)),
