@@ -38,33 +38,29 @@ def _advance(idle_ms: int):
             seen = set(json.loads(seen_text))
         else:
             state, max_turn, seen = "opening", 0, set()
-        frames = [b for b in batches]
-        rows = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
+        rows = [json.loads(r) for b in batches for r in b["delivery"]]
         out = []
-        if not rows.empty:
-            rows = rows.sort_values(["received_at", "turn"], kind="mergesort")
-            for r in rows.itertuples(index=False):
-                turn = int(r.turn)
-                if turn in seen:
-                    continue
-                seen.add(turn)
-                if turn <= max_turn:
-                    out.append((conv_id, turn, r.received_at, True, None, None, None))
-                    continue
-                max_turn = turn
-                if state == "closed":
-                    out.append((conv_id, turn, r.received_at, False, "closed", None, None))
-                    continue
-                if state == "opening":
-                    tier, intent = r.opening_tier, r.opening_intent
-                else:
-                    tier, intent = r.followup_tier, r.followup_intent
-                out.append((conv_id, turn, r.received_at, False, state, tier, intent))
-                state = "closed" if tier == "exit" else ("opening" if tier == "unknown" else "followup")
+        for r in sorted(rows, key=lambda r: ("at" not in r, r.get("at", 0), r["turn"])):
+            turn, found = r["turn"], {"turn": r["turn"], "at": r.get("at")}
+            if turn in seen:
+                continue
+            seen.add(turn)
+            out.append(found)
+            found["stale"] = turn <= max_turn
+            if found["stale"]:
+                continue
+            max_turn = turn
+            found["state"] = state
+            if state == "closed":
+                continue
+            reading = "opening" if state == "opening" else "followup"
+            tier = found["tier"] = r.get(f"{reading}_tier")
+            found["intent"] = r.get(f"{reading}_intent")
+            state = "closed" if tier == "exit" else ("opening" if tier == "unknown" else "followup")
         group_state.update((state, int(max_turn), json.dumps(sorted(seen))))
         group_state.setTimeoutDuration(idle_ms)
         if out:
-            yield pd.DataFrame(out, columns=["conv_id", "turn", "received_at", "stale", "state", "tier", "intent"])
+            yield pd.DataFrame({"conv_id": conv_id, "routed": [json.dumps(r) for r in out]})
 
     return step
 
@@ -72,11 +68,17 @@ def _advance(idle_ms: int):
 def dialogue_stream(turns: DataFrame, rules: list[R.Rule], idle_ms: int = 30 * 86_400_000) -> DataFrame:
     """Streaming frame of routed turns: one row per (conv_id, turn) at its first delivery."""
     ship_package(turns.sparkSession)
-    msgs = turns.select("conv_id", "turn", "received_at", R.fold_text(F.col("text"), null_as_empty=True).alias("folded"))
-    routed = R.with_tier_readings(msgs, rules).drop("folded", "answered", "exits")
-    return routed.groupBy("conv_id").applyInPandasWithState(
-        _advance(idle_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout
+    # Dealt out before routing, which is most of the work, so that a few large files do not leave it to a few tasks.
+    dealt = turns.select("conv_id", "turn", "received_at", "text").repartition("conv_id")
+    msgs = dealt.select("conv_id", "turn", "received_at", R.fold_text(F.col("text"), null_as_empty=True).alias("folded"))
+    readings = ["opening_tier", "opening_intent", "followup_tier", "followup_intent"]
+    # Conversations are short, so converting their columns one by one costs more than the work: a turn is one JSON text.
+    delivery = F.to_json(F.struct("turn", F.unix_micros("received_at").alias("at"), *readings))
+    routed = R.with_tier_readings(msgs, rules).select("conv_id", delivery.alias("delivery")).groupBy("conv_id").applyInPandasWithState(
+        _advance(idle_ms), "conv_id long, routed string", STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout
     )
+    told = routed.select("conv_id", F.from_json("routed", "turn int, at long, stale boolean, state string, tier string, intent string").alias("r"))
+    return told.select("conv_id", "r.turn", F.timestamp_micros("r.at").alias("received_at"), "r.stale", "r.state", "r.tier", "r.intent")
 
 
 def run_dialogue_stream(spark: SparkSession, turns: DataFrame, rules: list[R.Rule], sink: str, checkpoint: str,
