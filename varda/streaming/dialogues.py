@@ -1,9 +1,10 @@
 """Dialogue routing on a stream of chat turns, with state per conversation.
 
 Routing (folding, both tier readings) is plain SQL on the stream.  The dialogue
-state machine needs memory across micro-batches, so conversations are grouped
-and ``applyInPandasWithState`` keeps, per conversation, the dialogue state, the
-largest turn applied and the turn numbers already seen.  Deliveries are applied
+state machine needs memory across micro-batches, so ``applyInPandasWithState`` keeps,
+per conversation, the dialogue state, the largest turn applied and the turn numbers
+already seen.  Each call costs far more than a short conversation's turns, so it serves
+all conversations of one of ``SLOTS`` slots, dealt by hash.  Deliveries are applied
 in order of (received_at, turn); a delivery whose turn is not beyond the largest
 applied turn is stale.  Each (conversation, turn) is reported once, at its first
 delivery, however late it comes.  Conversations that get no delivery for ``idle_ms`` of
@@ -24,32 +25,32 @@ from varda.operators import routing as R
 from varda.session import ship_package
 
 OUTPUT_SCHEMA = "conv_id long, turn int, received_at timestamp, stale boolean, state string, tier string, intent string"
-STATE_SCHEMA = "state string, max_turn int, seen string"
+STATE_SCHEMA = "conversations string"
+SLOTS = 8192  # part of the checkpoint: a stream that is resumed needs the same number
 
 
 def _advance(idle_ms: int):
     def step(key, batches, group_state):
-        conv_id = key[0]
         if group_state.hasTimedOut:
             group_state.remove()
             return
-        if group_state.exists:
-            state, max_turn, seen_text = group_state.get
-            seen = set(json.loads(seen_text))
-        else:
-            state, max_turn, seen = "opening", 0, set()
+        now = group_state.getCurrentProcessingTimeMs()
+        known = json.loads(group_state.get[0]) if group_state.exists else {}
+        known = {name: told for name, told in known.items() if now - told[3] < idle_ms}
         rows = [json.loads(r) for b in batches for r in b["delivery"]]
         out = []
         for r in sorted(rows, key=lambda r: ("at" not in r, r.get("at", 0), r["turn"])):
-            turn, found = r["turn"], {"turn": r["turn"], "at": r.get("at")}
+            turn, name = r["turn"], str(r.get("conv_id"))
+            state, max_turn, seen, _ = known.get(name, ("opening", 0, [], now))
+            known[name] = (state, max_turn, seen, now)
             if turn in seen:
                 continue
-            seen.add(turn)
+            seen.append(turn)
+            found = {"conv_id": r.get("conv_id"), "turn": turn, "at": r.get("at"), "stale": turn <= max_turn}
             out.append(found)
-            found["stale"] = turn <= max_turn
             if found["stale"]:
                 continue
-            max_turn = turn
+            known[name] = (state, turn, seen, now)
             found["state"] = state
             if state == "closed":
                 continue
@@ -57,10 +58,11 @@ def _advance(idle_ms: int):
             tier = found["tier"] = r.get(f"{reading}_tier")
             found["intent"] = r.get(f"{reading}_intent")
             state = "closed" if tier == "exit" else ("opening" if tier == "unknown" else "followup")
-        group_state.update((state, int(max_turn), json.dumps(sorted(seen))))
+            known[name] = (state, turn, seen, now)
+        group_state.update((json.dumps(known),))
         group_state.setTimeoutDuration(idle_ms)
         if out:
-            yield pd.DataFrame({"conv_id": conv_id, "routed": [json.dumps(r) for r in out]})
+            yield pd.DataFrame({"routed": [json.dumps(r) for r in out]})
 
     return step
 
@@ -69,16 +71,17 @@ def dialogue_stream(turns: DataFrame, rules: list[R.Rule], idle_ms: int = 30 * 8
     """Streaming frame of routed turns: one row per (conv_id, turn) at its first delivery."""
     ship_package(turns.sparkSession)
     # Dealt out before routing, which is most of the work, so that a few large files do not leave it to a few tasks.
-    dealt = turns.select("conv_id", "turn", "received_at", "text").repartition("conv_id")
-    msgs = dealt.select("conv_id", "turn", "received_at", R.fold_text(F.col("text"), null_as_empty=True).alias("folded"))
+    slot = F.pmod(F.xxhash64("conv_id"), F.lit(SLOTS)).alias("slot")
+    dealt = turns.select(slot, "conv_id", "turn", "received_at", "text").repartition("slot")
+    msgs = dealt.select("slot", "conv_id", "turn", "received_at", R.fold_text(F.col("text"), null_as_empty=True).alias("folded"))
     readings = ["opening_tier", "opening_intent", "followup_tier", "followup_intent"]
-    # Conversations are short, so converting their columns one by one costs more than the work: a turn is one JSON text.
-    delivery = F.to_json(F.struct("turn", F.unix_micros("received_at").alias("at"), *readings))
-    routed = R.with_tier_readings(msgs, rules).select("conv_id", delivery.alias("delivery")).groupBy("conv_id").applyInPandasWithState(
-        _advance(idle_ms), "conv_id long, routed string", STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout
+    # Each column of a call is converted on its own, which costs more than the work: a turn is one JSON text.
+    delivery = F.to_json(F.struct("conv_id", "turn", F.unix_micros("received_at").alias("at"), *readings))
+    routed = R.with_tier_readings(msgs, rules).select("slot", delivery.alias("delivery")).groupBy("slot").applyInPandasWithState(
+        _advance(idle_ms), "routed string", STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout
     )
-    told = routed.select("conv_id", F.from_json("routed", "turn int, at long, stale boolean, state string, tier string, intent string").alias("r"))
-    return told.select("conv_id", "r.turn", F.timestamp_micros("r.at").alias("received_at"), "r.stale", "r.state", "r.tier", "r.intent")
+    told = routed.select(F.from_json("routed", "conv_id long, turn int, at long, stale boolean, state string, tier string, intent string").alias("r"))
+    return told.select("r.conv_id", "r.turn", F.timestamp_micros("r.at").alias("received_at"), "r.stale", "r.state", "r.tier", "r.intent")
 
 
 def run_dialogue_stream(spark: SparkSession, turns: DataFrame, rules: list[R.Rule], sink: str, checkpoint: str,
