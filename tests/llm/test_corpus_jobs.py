@@ -279,3 +279,16 @@ def test_signing_many_short_texts_takes_little_memory():
         assert tracemalloc.get_traced_memory()[1] < 100_000_000
     finally:
         tracemalloc.stop()
+
+
+def test_counting_shared_shingles_takes_little_memory():
+    rng = np.random.default_rng(0)
+    bags = [np.sort(rng.integers(-(2**31), 2**31, 500, np.int32)).tobytes() for _ in range(5_000)]
+    bags += bags[:1]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(5_001)), pa.array(bags, pa.binary())], names=["id", "bag"])
+    tracemalloc.start()
+    try:
+        assert sum(sum(b.column("texts").to_pylist()) for b in near_dedup._tally(iter([batch]))) == 5_001 * 500
+        assert tracemalloc.get_traced_memory()[1] < 60_000_000
+    finally:
+        tracemalloc.stop()

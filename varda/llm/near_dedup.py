@@ -36,7 +36,7 @@ COMPONENTS = BANDS * BAND_ROWS
 _BITS = 44  # of a shingle's hash; the rest of a 64-bit key tells the document or the copy
 _PRINT_BITS = 8  # of each component, one byte, to estimate similarity with
 PRINT_ERRORS = 3.5  # standard errors that an estimate may lie too low
-PIECE_BYTES = 2_000_000  # of text that a task turns into shingles at a time
+PIECE_BYTES = 2_000_000  # of text or shingles that a task works on at a time
 SHORT_BYTES = 300  # texts below this size are signed together
 
 
@@ -131,8 +131,11 @@ def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in batches:
         short = pc.less(pc.binary_length(batch.column("words")), SHORT_BYTES)
-        for part, size in ((batch.filter(short), SHORT_BYTES * 10_000), (batch.filter(pc.invert(short)), PIECE_BYTES)):
-            yield from slices([part], "words", size)
+        yield from slices([batch.filter(short)], "words", SHORT_BYTES * 10_000)
+        for piece in slices([batch], "words", PIECE_BYTES):  # filtered one by one, as a batch may be large
+            long = piece.filter(pc.greater_equal(pc.binary_length(piece.column("words")), SHORT_BYTES))
+            if long.num_rows:
+                yield long
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,8 +169,8 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts of a batch have each shingle, and one of them."""
-    for batch in batches:
+    """How many texts of a piece have each shingle, and one of them."""
+    for batch in slices(batches, "bag", PIECE_BYTES):
         bags = [np.frombuffer(bag.as_buffer(), np.int32) for bag in batch.column("bag")]
         owner = np.repeat(batch.column("id").to_numpy(), [len(bag) for bag in bags])
         shingle, first, texts = np.unique(np.concatenate([np.zeros(0, np.int32), *bags]), return_index=True, return_counts=True)
