@@ -103,3 +103,10 @@ def test_equal_rows_of_different_targets_end_in_one_leaf(spark):
     for node_rows in (100, 10):
         forest = fit_forest(rows, F.col("id"), inputs(), F.col("y"), [0, 1], trees=1, bootstrap=False, node_rows=node_rows)
         assert {r.prediction for r in forest.transform(rows, inputs()).collect()} == {0.5}
+
+
+def test_trees_are_not_gathered_on_the_driver(spark, table, monkeypatch):
+    """Full trees are larger than their table."""
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", None)
+    forest = fit_forest(table, F.col("id"), inputs(), F.col("y"), [0, 6], trees=3)
+    assert forest.transform(table, inputs()).where("prediction is not null").count() == 3000
